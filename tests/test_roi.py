@@ -1,0 +1,9 @@
+from colophon.plans import reference_sql, roi
+from tests.conftest import tables_dir
+from tests.oracle import assert_same_rows
+
+
+def test_content_roi_matches_reference_sql(spark):
+    folder = tables_dir("sf0.01")
+    result = roi.content_roi_job(spark, folder)
+    assert_same_rows(result, reference_sql("content_roi"), folder, ordered=True)
