@@ -56,7 +56,7 @@ def week_start(day: Column) -> Column:
 def shard_date(event_date: Column) -> Column:
     """Date written in a ``yyyyMMdd`` shard name; NULL when it is not eight digits of a valid date."""
     valid = event_date.rlike(r"^[0-9]{8}$")
-    return F.when(valid, F.try_to_date(event_date, F.lit("yyyyMMdd")))
+    return F.when(valid, F.try_to_date(event_date, "yyyyMMdd"))
 
 
 def date_label(day: Column) -> Column:

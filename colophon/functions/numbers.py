@@ -48,6 +48,14 @@ def percent_change(current: Column, baseline_sum: Column, baseline_count: Column
     return F.when(baseline_sum == 0, F.lit(0).cast("decimal(38,18)")).otherwise(ratio)
 
 
+def percent_change_decimal(current: Column, baseline_sum: Column, baseline_count: Column) -> Column:
+    """``percent_change`` for decimal amounts such as revenue (12 fractional digits kept)."""
+    cur = current.cast("decimal(30,12)")
+    numerator = (cur * baseline_count - baseline_sum.cast("decimal(30,12)")) * F.lit(100)
+    ratio = F.try_divide(numerator, baseline_sum.cast("decimal(30,12)"))
+    return F.when(baseline_sum == 0, F.lit(0).cast("decimal(38,12)")).otherwise(ratio)
+
+
 def trend_label(change: Column, threshold: float = TREND_THRESHOLD_PCT) -> Column:
     """``high`` above ``+threshold``, ``low`` below ``-threshold`` (strict), else ``normal``."""
     return (

@@ -67,7 +67,7 @@ def allowed_post_type(excluded=EXCLUDED_POST_TYPES):
 
 def with_site_rate(df: DataFrame, rates: DataFrame, out_col: str = "blended_eCPM") -> DataFrame:
     """Attach each site's blended eCPM (0 when the site has no rate)."""
-    small = broadcast_if_small(rates.select("property_name", F.col("blended_ecpm").cast("double").alias("_rate")))
+    small = broadcast_if_small(rates.select("property_name", F.col("blended_ecpm").cast("double").alias("_site_rate")))
     return df.join(small, "property_name", "left").withColumn(
-        out_col, F.coalesce(F.col("_rate"), F.lit(0.0))
-    ).drop("_rate")
+        out_col, F.coalesce(F.col("_site_rate"), F.lit(0.0))
+    ).drop("_site_rate")

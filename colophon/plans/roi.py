@@ -49,8 +49,8 @@ def roi_aggregates(events: DataFrame, group=ROI_GROUP) -> DataFrame:
     )
 
 
-def finish_roi(rows: DataFrame, rates: DataFrame, sort: bool = True) -> DataFrame:
-    """Rate card, blended revenue and ratios; the 21 columns in order."""
+def finish_roi(rows: DataFrame, rates: DataFrame, sort: bool = True, keep=()) -> DataFrame:
+    """Rate card, blended revenue and ratios; the 21 columns in order (plus ``keep``)."""
     out = with_site_rate(rows, rates)
     out = out.withColumn(
         "total_revenue_blended_ecpm", M.blended_revenue(F.col("ad_impressions_with_revenue"), F.col("blended_eCPM"))
@@ -59,7 +59,7 @@ def finish_roi(rows: DataFrame, rates: DataFrame, sort: bool = True) -> DataFram
     ).withColumn(
         "pageviews_per_visit", safe_ratio(F.col("total_pageviews"), F.col("total_sessions"))
     )
-    out = out.select(*schemas.CONTENT_ROI_COLUMNS)
+    out = out.select(*schemas.CONTENT_ROI_COLUMNS, *keep)
     if sort:
         out = out.orderBy(F.col("dt_event").desc(), F.col("property_name"), F.col("wp_post_id"))
     return out

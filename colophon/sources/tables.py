@@ -17,6 +17,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """Path of a table for a file stream source.
+
+    A file stream needs a folder or a glob; the one-character class ``[t]``
+    makes a glob that matches exactly ``<name>.parquet``, whether that is a
+    single file or a folder of part files.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
