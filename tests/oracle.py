@@ -2,77 +2,66 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 from colophon.schemas import TABLES
 
 
-def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
+def duckdb_rows(sql: str, tables_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return columns, cur.fetchall()
 
 
-def _norm(v):
-    if v is None or v is pd.NaT:
+def norm(v):
+    """A comparable form: floats to 9 places, NaN as NULL, instants as UTC ISO text."""
+    if v is None:
         return None
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not hasattr(v, "item"):
-        return tuple(_norm(x) for x in list(v))
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
-    if isinstance(v, pd.Timestamp):
-        if pd.isna(v):
-            return None
-        return (v.tz_convert("UTC") if v.tzinfo else v.tz_localize("UTC")).isoformat()
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        import datetime as dt
-
-        if isinstance(v, dt.datetime):
-            v = v if v.tzinfo else v.replace(tzinfo=dt.timezone.utc)
-            return pd.Timestamp(v).tz_convert("UTC").isoformat()
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 9)
+    if isinstance(v, dt.datetime):
+        v = v if v.tzinfo else v.replace(tzinfo=dt.timezone.utc)
+        return v.astimezone(dt.timezone.utc).isoformat()
+    if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return _norm(v.item())
+        return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
     return v
 
 
-def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
-    return [tuple(_norm(v) for v in row) for row in df[list(columns)].itertuples(index=False, name=None)]
-
-
 def spark_rows(sdf, columns=None) -> list[tuple]:
     columns = columns or sdf.columns
-    return [tuple(_norm(r[c]) for c in columns) for r in sdf.collect()]
+    return [tuple(norm(r[c]) for c in columns) for r in sdf.collect()]
+
+
+def sort_key(row):
+    return tuple((x is None, str(x)) for x in row)
 
 
 def assert_same_rows(sdf, sql: str, tables_dir: str, ordered: bool = False) -> None:
-    expected_df = duckdb_result(sql, tables_dir)
+    expected_columns, expected_raw = duckdb_rows(sql, tables_dir)
     columns = list(sdf.columns)
-    assert [c.lower() for c in columns] == [c.lower() for c in expected_df.columns], (columns, list(expected_df.columns))
-    expected_df.columns = columns
+    assert [c.lower() for c in columns] == [c.lower() for c in expected_columns], (columns, expected_columns)
     got = spark_rows(sdf, columns)
-    expected = rows_of(expected_df, columns)
+    expected = [tuple(norm(v) for v in row) for row in expected_raw]
     if not ordered:
-        def key(r):
-            return tuple((x is None, str(x)) for x in r)
-
-        got, expected = sorted(got, key=key), sorted(expected, key=key)
+        got, expected = sorted(got, key=sort_key), sorted(expected, key=sort_key)
     assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
     for g, e in zip(got, expected):
         assert g == e, f"\n got      {g}\n expected {e}"
