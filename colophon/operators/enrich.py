@@ -10,10 +10,6 @@ from colophon.settings import EXCLUDED_POST_TYPES
 
 POST_KEY = ["property_name", "wp_post_id"]
 
-# Largest table broadcast without a shuffle join; checked by counting rows.
-BROADCAST_ROW_LIMIT = 100_000
-
-
 class DuplicateKeyError(ValueError):
     """A dimension table repeats a key, which would multiply joined measures."""
 
@@ -31,18 +27,6 @@ def assert_unique_keys(df: DataFrame, keys=POST_KEY, name: str = "post_metadata"
         raise DuplicateKeyError(f"{name} repeats key(s) {shown}; joining it would multiply measures")
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a table proven small by a bounded count; otherwise the planner decides.
-
-    The count reads at most ``row_limit + 1`` rows, so the check is cheap even
-    when the table turns out to be large; beyond the limit the join stays a
-    shuffle join (or an adaptive broadcast chosen from runtime statistics).
-    """
-    if df.limit(row_limit + 1).count() <= row_limit:
-        return F.broadcast(df)
-    return df
-
-
 def article_attributes(metadata: DataFrame) -> DataFrame:
     """Dictionary columns as the ROI table names them, plus URL and category."""
     return metadata.select(
@@ -66,8 +50,13 @@ def allowed_post_type(excluded=EXCLUDED_POST_TYPES):
 
 
 def with_site_rate(df: DataFrame, rates: DataFrame, out_col: str = "blended_eCPM") -> DataFrame:
-    """Attach each site's blended eCPM (0 when the site has no rate)."""
-    small = broadcast_if_small(rates.select("property_name", F.col("blended_ecpm").cast("double").alias("_site_rate")))
+    """Attach each site's blended eCPM (0 when the site has no rate).
+
+    No hint: the planner broadcasts the rate card when its size estimate is
+    under ``spark.sql.autoBroadcastJoinThreshold`` (one row per site, so it
+    always is), and plans a shuffle join otherwise.
+    """
+    small = rates.select("property_name", F.col("blended_ecpm").cast("double").alias("_site_rate"))
     return df.join(small, "property_name", "left").withColumn(
         out_col, F.coalesce(F.col("_site_rate"), F.lit(0.0))
     ).drop("_site_rate")

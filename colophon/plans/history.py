@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from colophon import schemas
 from colophon.functions.calendar import as_utc, utc_date
-from colophon.operators.enrich import POST_KEY, assert_unique_keys, broadcast_if_small
+from colophon.operators.enrich import POST_KEY, assert_unique_keys
 from colophon.operators.filters import article_events, with_dt_event
 from colophon.plans.roi import content_roi, dictionary_for_roi, finish_roi, roi_aggregates
 from colophon.session import scratch_location
@@ -32,7 +32,6 @@ from colophon.settings import EXCLUDED_POST_TYPES, ROI_SITES, ROI_WINDOW_DAYS
 from colophon.sources import tables
 
 RUN_FORMAT = "%Y-%m-%dT%H%M%S"
-RUN_LOG_LIMIT = 1_000_000
 
 DEFAULT_UPSERT_RUNS = (
     dt.datetime(2026, 12, 29, tzinfo=dt.timezone.utc),
@@ -110,7 +109,8 @@ class RoiHistory:
         nxt = F.lead("window_start").over(Window.orderBy("as_of"))
         intervals = runs.withColumn("_until", nxt).select("run_as_of", "window_start", "_until")
         rows = self.spark.read.parquet(self.rows_path)
-        joined = rows.join(broadcast_if_small(intervals, RUN_LOG_LIMIT), "run_as_of", "inner")
+        # The run log holds one row per run, so the planner broadcasts it.
+        joined = rows.join(intervals, "run_as_of", "inner")
         day = F.to_date(F.col("dt_event"))
         current = (day >= F.col("window_start")) & (F.col("_until").isNull() | (day < F.col("_until")))
         return joined.where(current).drop("run_as_of", "window_start", "_until")

@@ -24,7 +24,7 @@ from colophon.functions.calendar import (
 )
 from colophon.functions.numbers import safe_ratio
 from colophon.operators import measures as M
-from colophon.operators.enrich import POST_KEY, article_attributes, broadcast_if_small, with_site_rate
+from colophon.operators.enrich import POST_KEY, article_attributes, with_site_rate
 from colophon.operators.filters import is_human, session_range, site_in, with_event_date_bounds
 from colophon.operators.topk import top_k
 from colophon.settings import (
@@ -311,7 +311,8 @@ def approx_top_posts(events: DataFrame, sites=KNOWN_SITES, min_share: float = 0.
     df = human_events(events, sites).where(M.is_page_impression() & (F.col("wp_post_id") != F.lit(0)))
     counts = df.groupBy("property_name", "wp_post_id").agg(F.count(F.lit(1)).alias("page_views_approx"))
     totals = df.groupBy("property_name").agg(F.count(F.lit(1)).alias("site_page_views"))
-    out = counts.join(broadcast_if_small(totals, len(tuple(sites)) or 1), "property_name", "inner")
+    # One row per listed site: a size bound known before the query runs.
+    out = counts.join(F.broadcast(totals), "property_name", "inner")
     out = out.where(F.col("page_views_approx") >= F.col("site_page_views") * F.lit(min_share))
     return out.select(
         "property_name", "wp_post_id", "page_views_approx",
