@@ -1,4 +1,9 @@
-"""Every job that has reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job that has reference SQL returns the same rows as DuckDB over the same tables.
+
+``odd`` is a small copy of the tables with NULLs, repeated rows and repeated keys.
+"""
+
+import os
 
 import pytest
 
@@ -81,8 +86,10 @@ def test_every_reference_sql_has_a_job():
     assert set(reference_sql_names()) <= set(JOBS)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_job_matches_reference_sql(spark, name, scale):
     folder = tables_dir(scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     assert_same_rows(JOBS[name](spark, folder), reference_sql(name), folder, ordered=name in ORDERED)
