@@ -381,3 +381,52 @@ def approx_daily_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_top_posts(_events(spark, tables_dir))
+
+
+def page_rpm_daily(events: DataFrame, sites=KNOWN_SITES) -> DataFrame:
+    """Ad revenue per thousand human page impressions (page RPM), per site and UTC day.
+
+    Revenue is that of ad impressions and clicks (any sign); days without page
+    impressions get a NULL RPM.  One aggregate over the scan.
+    """
+    df = human_events(events, sites).select("property_name", "type", "revenue", utc_date(F.col("timestamp")).alias("day"))
+    agg = df.groupBy("property_name", "day").agg(
+        M.page_impressions().alias("page_views"),
+        M.ad_revenue().alias("ad_revenue"),
+    )
+    rpm = F.try_divide(F.col("ad_revenue") * F.lit(1000), F.col("page_views").cast("double"))
+    return agg.select("property_name", "day", "page_views", "ad_revenue", rpm.alias("page_rpm"))
+
+
+def revenue_arrival_lag(events: DataFrame, sites=KNOWN_SITES, max_lag_days: int = 14) -> DataFrame:
+    """Events and ad revenue by how many UTC days after the event date they arrived.
+
+    ``lag_days`` is the UTC date of ``received_at`` minus that of ``timestamp``;
+    lags beyond ``max_lag_days`` are grouped at ``max_lag_days + 1`` and clock-ahead
+    rows (negative lags) at -1.  ``revenue_share_by_lag`` is the cumulative share
+    of the site's revenue that had arrived by that lag: the evidence for how
+    many trailing days a daily recomputation must cover.
+    """
+    lag = F.datediff(utc_date(F.col("received_at")), utc_date(F.col("timestamp")))
+    bucket = F.when(lag < 0, F.lit(-1)).when(lag > max_lag_days, F.lit(max_lag_days + 1)).otherwise(lag)
+    df = human_events(events, sites).select("property_name", "type", "revenue", bucket.cast("int").alias("lag_days"))
+    agg = df.groupBy("property_name", "lag_days").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum(F.when(F.col("type").isin(list(M.AD_REVENUE_TYPES)), F.col("revenue").cast(M.REVENUE_DECIMAL))).alias("_rev"),
+    )
+    # One row per site and lag bucket (at most max_lag_days + 3 per site), so this window is small.
+    w = Window.partitionBy("property_name").orderBy("lag_days").rowsBetween(Window.unboundedPreceding, 0)
+    total = Window.partitionBy("property_name")
+    rev = F.coalesce(F.col("_rev"), F.lit(0).cast(M.REVENUE_DECIMAL))
+    return agg.select(
+        "property_name", "lag_days", "events", rev.cast("double").alias("ad_revenue"),
+        F.try_divide(F.sum(rev).over(w).cast("double"), F.sum(rev).over(total).cast("double")).alias("revenue_share_by_lag"),
+    )
+
+
+def page_rpm_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_rpm_daily(_events(spark, tables_dir))
+
+
+def revenue_arrival_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_arrival_lag(_events(spark, tables_dir))

@@ -51,6 +51,8 @@ JOBS = {
     "author_leaderboard_week": traffic.author_leaderboard_week_job,
     "category_mix_weekly": traffic.category_mix_weekly_job,
     "ad_fill_rate": traffic.ad_fill_rate_job,
+    "page_rpm_daily": traffic.page_rpm_daily_job,
+    "revenue_arrival_lag": traffic.revenue_arrival_lag_job,
     "stream_daily_traffic": streaming.stream_daily_traffic_job,
     "engagement_summary": engagement.engagement_summary_job,
     "engagement_by_day": engagement.engagement_by_day_job,
