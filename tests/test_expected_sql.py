@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB over the same tables.
+"""Every job that has expected SQL returns the same rows as DuckDB over the same tables.
 
 ``odd`` is a small copy of the tables with NULLs, repeated rows and repeated keys.
 """
@@ -13,8 +13,8 @@ from colophon.plans import (
     history,
     ingest,
     quality,
-    reference_sql,
-    reference_sql_names,
+    expected_sql,
+    expected_sql_names,
     roi,
     traffic,
     trends,
@@ -84,14 +84,14 @@ JOBS = {
 ORDERED = {"content_roi", "content_roi_keep_unmatched", "daily_traffic"}
 
 
-def test_every_reference_sql_has_a_job():
-    assert set(reference_sql_names()) <= set(JOBS)
+def test_every_expected_sql_has_a_job():
+    assert set(expected_sql_names()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, name, scale):
+@pytest.mark.parametrize("name", expected_sql_names())
+def test_job_matches_expected_sql(spark, name, scale):
     folder = tables_dir(scale)
     if not os.path.isdir(folder):
         pytest.skip(f"no {scale} tables")
-    assert_same_rows(JOBS[name](spark, folder), reference_sql(name), folder, ordered=name in ORDERED)
+    assert_same_rows(JOBS[name](spark, folder), expected_sql(name), folder, ordered=name in ORDERED)
