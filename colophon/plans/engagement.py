@@ -45,8 +45,15 @@ def session_key() -> F.Column:
     return F.concat(F.col("user_pseudo_id"), F.lit("_"), F.col("ga_session_id").cast("string"))
 
 
-def engagement_measures(hits: DataFrame, group) -> DataFrame:
-    """The six engagement measures per group of hits carrying the session parameters."""
+def engagement_measures(hits: DataFrame, group, per_session_key: str = "bare") -> DataFrame:
+    """The six engagement measures per group of hits carrying the session parameters.
+
+    ``per_session_key='bare'`` divides engaged time by distinct bare session
+    ids (users sharing an id merge); ``'composite'`` by distinct user/session pairs.
+    """
+    if per_session_key not in ("bare", "composite"):
+        raise ValueError("per_session_key must be 'bare' or 'composite'")
+    engaged_session = F.col("ga_session_id") if per_session_key == "bare" else session_key()
     is_pv = F.col("event_name") == F.lit("page_view")
     is_ss = F.col("event_name") == F.lit("session_start")
     is_ue = F.col("event_name") == F.lit("user_engagement")
@@ -54,7 +61,7 @@ def engagement_measures(hits: DataFrame, group) -> DataFrame:
         F.count_if(is_pv).alias("pageviews"),
         F.count_distinct(F.when(is_ss, session_key())).alias("total_sessions"),
         F.sum(F.when(is_ue, F.col("engagement_time_msec"))).alias("_ms"),
-        F.count_distinct(F.when(is_ue, F.col("ga_session_id"))).alias("_sessions"),
+        F.count_distinct(F.when(is_ue, engaged_session)).alias("_sessions"),
         F.count_distinct(F.when(is_ue, F.col("user_pseudo_id"))).alias("_users"),
     )
     ms = F.col("_ms")
@@ -70,13 +77,14 @@ def engagement_measures(hits: DataFrame, group) -> DataFrame:
 
 
 def engagement_summary(
-    engagement: DataFrame, first_shard: str = DEFAULT_FIRST_SHARD, last_shard: str = DEFAULT_LAST_SHARD
+    engagement: DataFrame, first_shard: str = DEFAULT_FIRST_SHARD, last_shard: str = DEFAULT_LAST_SHARD,
+    per_session_key: str = "bare", on_repeat: str = "error",
 ) -> DataFrame:
     """Engagement measures per site over the shards ``[first, last]`` (compared as text)."""
     hits = engagement.where(
         (F.col("event_date") >= F.lit(first_shard)) & (F.col("event_date") <= F.lit(last_shard))
     )
-    return engagement_measures(with_session_params(hits), ["property_name"])
+    return engagement_measures(with_session_params(hits, on_repeat), ["property_name"], per_session_key)
 
 
 def engagement_by_day(engagement: DataFrame) -> DataFrame:

@@ -139,11 +139,15 @@ def weekly_summary(
     history_days: int = HISTORY_DAYS,
     zone: str = REPORT_ZONE,
     sites=KNOWN_SITES,
+    engaged_minutes_trend: str = "constant",
 ) -> DataFrame:
     """The weekly report's summary fields per site with traffic in the week ending ``week_end`` (a Sunday).
 
     Daily rows come from ``[week_end - (history_days - 1), week_end + 1)``, so
     with the default 28 days at most three earlier weeks form the baseline.
+    ``engaged_minutes_trend='constant'`` reports ``high`` as the original report
+    did; ``'baseline'`` labels engaged minutes against up to ``lookback``
+    earlier weeks, like page views (``normal`` for a site without engagement).
     """
     end = as_date(week_end)
     start = end - dt.timedelta(days=6)
@@ -174,10 +178,20 @@ def weekly_summary(
     )
     eng = _engagement_fields(engagement, shard_name(start), shard_name(end))
     out = summary.join(eng, "property_name", "left")
+    if engaged_minutes_trend == "baseline":
+        from colophon.plans.engagement import engagement_trend
+
+        trend_rows = engagement_trend(engagement, start, lookback).select("property_name", F.col("trend").alias("_em_trend"))
+        out = out.join(trend_rows, "property_name", "left")
+        em_trend = F.coalesce(F.col("_em_trend"), F.lit("normal"))
+    elif engaged_minutes_trend == "constant":
+        em_trend = F.lit("high")
+    else:
+        raise ValueError("engaged_minutes_trend must be 'constant' or 'baseline'")
     return out.select(
         "property_name", "report_date", "latest_pageviews", "latest_sessions", "latest_pps",
         "total_engaged_minutes", "avg_engagement_time", "pv_percent_change", "pv_trend",
-        F.lit("high").alias("engaged_minutes_trend"), "baseline_weeks",
+        em_trend.alias("engaged_minutes_trend"), "baseline_weeks",
     )
 
 

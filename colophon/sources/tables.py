@@ -72,6 +72,42 @@ def read_engagement_events(
     return df
 
 
+def read_suffix_shards(
+    spark: SparkSession,
+    prefix: str,
+    first_shard: str,
+    last_shard: str,
+) -> DataFrame:
+    """Read daily shards stored as ``<prefix><yyyyMMdd>`` folders, only those in ``[first, last]``.
+
+    The driver builds the list of folders for the dates in range (a calendar
+    loop over parameters, not over data) and keeps those that exist, so no
+    folder outside the range is listed or opened.  ``event_date`` is taken
+    from the folder name, like a wildcard table's suffix.
+    """
+    import datetime as dt
+
+    start = dt.datetime.strptime(first_shard, "%Y%m%d").date()
+    end = dt.datetime.strptime(last_shard, "%Y%m%d").date()
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    paths = []
+    for i in range((end - start).days + 1):
+        path = f"{prefix}{(start + dt.timedelta(days=i)).strftime('%Y%m%d')}"
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        if hadoop_path.getFileSystem(conf).exists(hadoop_path):
+            paths.append(path)
+    shard_schema = schemas.ENGAGEMENT_EVENTS
+    if not paths:
+        return spark.createDataFrame([], shard_schema)
+    body = [f for f in shard_schema.fields if f.name != "event_date"]
+    from pyspark.sql import types as T
+
+    df = spark.read.schema(T.StructType(body)).parquet(*paths)
+    suffix = F.regexp_extract(F.col("_metadata.file_path"), r"(\d{8})/[^/]*$", 1)
+    return df.withColumn("event_date", suffix).select(*[f.name for f in shard_schema.fields])
+
+
 def register_tables(spark: SparkSession, tables_dir: str, names=None) -> list[str]:
     """Register tables of a folder as temporary views under their own names."""
     names = list(names or schemas.TABLES)

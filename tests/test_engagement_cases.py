@@ -68,3 +68,38 @@ def test_quantiles_are_values_of_the_group_within_rank_tolerance(spark):
         ranks = [i + 1 for i, v in enumerate(ordered) if v == row[col]]
         assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
     assert row["p50_msec"] <= row["p90_msec"]
+
+
+def test_composite_session_key_option(spark):
+    hits = hits_df(spark, [
+        hit("user_engagement", [("ga_session_id", 7), ("engagement_time_msec", 60000)], user="u1"),
+        hit("user_engagement", [("ga_session_id", 7), ("engagement_time_msec", 60000)], user="u2"),
+    ])
+    row = engagement.engagement_summary(hits, "20270103", "20270103", per_session_key="composite").first()
+    assert row["avg_engagement_time_per_session_sec"] == 60.0
+
+
+def test_suffix_shard_folders_in_range_only(spark, out_dir):
+    for shard in ("20270101", "20270102", "20270105"):
+        hits_df(spark, [hit("page_view", shard=shard)]).drop("event_date").write.parquet(f"{out_dir}/events_{shard}")
+    from colophon.sources.tables import read_suffix_shards
+
+    df = read_suffix_shards(spark, f"{out_dir}/events_", "20270101", "20270103")
+    assert sorted(r["event_date"] for r in df.collect()) == ["20270101", "20270102"]
+    assert df.columns == [f.name for f in hits_df(spark, []).schema.fields]
+
+
+def test_weekly_summary_can_label_engaged_minutes_from_history(spark):
+    events = events_df(spark, [event(timestamp=ts(2027, 1, 1, 15))])
+    hits = hits_df(spark, [
+        hit("user_engagement", [("ga_session_id", 1), ("engagement_time_msec", 60000)], shard="20261221"),
+        hit("user_engagement", [("ga_session_id", 1), ("engagement_time_msec", 90000)], shard="20270101"),
+    ])
+    constant = trends.weekly_summary(events, hits, dt.date(2027, 1, 3)).first()
+    learned = trends.weekly_summary(events, hits, dt.date(2027, 1, 3), engaged_minutes_trend="baseline").first()
+    assert constant["engaged_minutes_trend"] == "high" and learned["engaged_minutes_trend"] == "high"
+    lower = hits_df(spark, [
+        hit("user_engagement", [("ga_session_id", 1), ("engagement_time_msec", 90000)], shard="20261221"),
+        hit("user_engagement", [("ga_session_id", 1), ("engagement_time_msec", 60000)], shard="20270101"),
+    ])
+    assert trends.weekly_summary(events, lower, dt.date(2027, 1, 3), engaged_minutes_trend="baseline").first()["engaged_minutes_trend"] == "low"
