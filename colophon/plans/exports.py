@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from colophon import schemas
 from colophon.functions.calendar import as_utc, local_day_of

@@ -108,6 +108,36 @@ def content_roi(
     return finish_roi(joined, rates, sort=sort)
 
 
+AUDIENCE_GRAIN = ["property_name", "wp_post_id", "dt_event", "user_id", "page_view_id", "session_id"]
+
+
+def audience_grain(events: DataFrame) -> DataFrame:
+    """Filtered ROI events reduced to one row per article, day, visitor, page view and session.
+
+    Carries the additive ad measures (``_ads``, ``_paid``, ``_rev``), so every
+    ROI measure can be rebuilt from it: counts and revenue are sums, audiences
+    are distinct counts of the grain columns.  The reduction combines map-side
+    and is keyed by visitor too, so a hot article is spread over many tasks.
+    """
+    return events.groupBy(*AUDIENCE_GRAIN).agg(
+        M.ad_impressions().alias("_ads"),
+        M.paid_impressions().alias("_paid"),
+        F.sum(F.when(F.col("type").isin(list(M.AD_REVENUE_TYPES)), F.col("revenue").cast(M.REVENUE_DECIMAL))).alias("_rev"),
+    )
+
+
+def grain_ad_impressions():
+    return F.sum("_ads").cast("long")
+
+
+def grain_paid_impressions():
+    return F.sum("_paid").cast("long")
+
+
+def grain_revenue():
+    return F.coalesce(F.sum("_rev"), F.lit(0).cast(M.REVENUE_DECIMAL)).cast("double")
+
+
 def roi_enriched_events(
     events: DataFrame,
     metadata: DataFrame,
@@ -118,20 +148,21 @@ def roi_enriched_events(
     excluded=EXCLUDED_POST_TYPES,
     check_keys: bool = True,
 ) -> DataFrame:
-    """ROI-filtered events of allowed articles with selected dictionary attributes.
+    """ROI-filtered events of allowed articles, at the audience grain, with dictionary attributes.
 
     Used where a measure counts distinct visitors across articles (per site,
-    category, byline ...), so events cannot be pre-aggregated per article.
-    Only the key and the requested attributes cross the join; adaptive
-    execution broadcasts the dictionary when it is small at runtime and splits
-    hot-article partitions otherwise.
+    category, byline ...), so events cannot be reduced per article first;
+    they are reduced to the audience grain instead, which keeps the exact
+    distinct counts and shrinks what crosses the dictionary join.  Only the key
+    and the requested attributes come from the dictionary; adaptive execution
+    broadcasts it when it is small at runtime and splits skewed partitions otherwise.
     """
     if check_keys:
         assert_unique_keys(metadata)
     ev = article_events(events, sites=sites, as_of=as_of, window_days=window_days)
-    ev = with_dt_event(ev.select(*_EVENT_COLUMNS))
+    grain = audience_grain(with_dt_event(ev.select(*_EVENT_COLUMNS)))
     dictionary = dictionary_for_roi(metadata, excluded).select(*POST_KEY, *attributes)
-    return ev.join(dictionary, POST_KEY, "inner")
+    return grain.join(dictionary, POST_KEY, "inner")
 
 
 def categorize_posts(metadata: DataFrame) -> DataFrame:
@@ -150,9 +181,9 @@ def site_daily_revenue(events, metadata, rates, as_of=DEFAULT_AS_OF, sites=ROI_S
     """Daily ad revenue and audience per site over exactly the events content_roi keeps."""
     ev = roi_enriched_events(events, metadata, [], as_of=as_of, sites=sites, excluded=excluded)
     agg = ev.groupBy("property_name", "dt_event").agg(
-        M.ad_impressions().alias("ad_impressions"),
-        M.paid_impressions().alias("paid_impressions"),
-        M.ad_revenue().alias("total_revenue"),
+        grain_ad_impressions().alias("ad_impressions"),
+        grain_paid_impressions().alias("paid_impressions"),
+        grain_revenue().alias("total_revenue"),
         M.distinct_count("user_id").alias("users"),
         M.distinct_count("page_view_id").alias("pageviews"),
         M.distinct_count("session_id").alias("sessions"),
@@ -171,9 +202,9 @@ def roi_by_category_day(events, metadata, rates, as_of=DEFAULT_AS_OF, sites=ROI_
     ev = roi_enriched_events(events, metadata, ["website_category"], as_of=as_of, sites=sites, excluded=excluded)
     agg = ev.groupBy("property_name", "website_category", "dt_event").agg(
         F.count_distinct("wp_post_id").alias("posts"),
-        M.ad_impressions().alias("ad_impressions"),
-        M.paid_impressions().alias("paid_impressions"),
-        M.ad_revenue().alias("total_revenue"),
+        grain_ad_impressions().alias("ad_impressions"),
+        grain_paid_impressions().alias("paid_impressions"),
+        grain_revenue().alias("total_revenue"),
         M.distinct_count("page_view_id").alias("pageviews"),
         M.distinct_count("user_id").alias("users"),
     )
@@ -191,9 +222,9 @@ def roi_by_author(events, metadata, rates, as_of=DEFAULT_AS_OF, sites=ROI_SITES,
     ev = roi_enriched_events(events, metadata, ["author_display_name"], as_of=as_of, sites=sites, excluded=excluded)
     agg = ev.groupBy("property_name", "author_display_name").agg(
         F.count_distinct("wp_post_id").alias("posts"),
-        M.ad_impressions().alias("ad_impressions"),
-        M.paid_impressions().alias("paid_impressions"),
-        M.ad_revenue().alias("total_revenue"),
+        grain_ad_impressions().alias("ad_impressions"),
+        grain_paid_impressions().alias("paid_impressions"),
+        grain_revenue().alias("total_revenue"),
         M.distinct_count("page_view_id").alias("pageviews"),
     )
     out = with_site_rate(agg, rates, "_rate").withColumn(
@@ -236,12 +267,12 @@ def article_age_revenue(events, metadata, as_of=DEFAULT_AS_OF, sites=ROI_SITES,
     """Revenue and pageviews per site and article age in whole UTC days (NULL age is a group)."""
     ev = roi_enriched_events(events, metadata, ["wp_publish_date"], as_of=as_of, sites=sites, excluded=excluded)
     ev = ev.withColumn(
-        "age_days", F.datediff(utc_date(F.col("timestamp")), utc_date(F.col("wp_publish_date"))).cast("int")
+        "age_days", F.datediff(F.to_date(F.col("dt_event")), utc_date(F.col("wp_publish_date"))).cast("int")
     )
     agg = ev.groupBy("property_name", "age_days").agg(
         F.count_distinct("wp_post_id").alias("posts"),
-        M.paid_impressions().alias("paid_impressions"),
-        M.ad_revenue().alias("total_revenue"),
+        grain_paid_impressions().alias("paid_impressions"),
+        grain_revenue().alias("total_revenue"),
         M.distinct_count("page_view_id").alias("pageviews"),
     )
     return agg.select("property_name", "age_days", "posts", "paid_impressions", "total_revenue", "pageviews")
@@ -259,8 +290,8 @@ def roi_by_length_sentiment(events, metadata, as_of=DEFAULT_AS_OF, sites=ROI_SIT
     ev = ev.withColumn("length_band", band).withColumn("tone", tone)
     agg = ev.groupBy("property_name", "length_band", "tone").agg(
         F.count_distinct("wp_post_id").alias("posts"),
-        M.paid_impressions().alias("paid_impressions"),
-        M.ad_revenue().alias("total_revenue"),
+        grain_paid_impressions().alias("paid_impressions"),
+        grain_revenue().alias("total_revenue"),
         M.distinct_count("page_view_id").alias("pageviews"),
     )
     return agg.select("property_name", "length_band", "tone", "posts", "paid_impressions", "total_revenue", "pageviews")

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colophon import schemas
-from colophon.functions.calendar import local_date, shard_date, utc_date
+from colophon.functions.calendar import local_date, shard_date
 from colophon.functions.numbers import exact_ratio, round_half_up, safe_ratio
 from colophon.operators import measures as M
 from colophon.operators.enrich import POST_KEY, assert_unique_keys
 from colophon.operators.filters import article_events, is_human, site_in, with_dt_event
 from colophon.plans.engagement import session_key, with_session_params
 from colophon.plans.ingest import EVENT_COLUMNS, split_events
-from colophon.plans.roi import dictionary_for_roi, finish_roi
+from colophon.plans.roi import (
+    audience_grain,
+    dictionary_for_roi,
+    finish_roi,
+    grain_ad_impressions,
+    grain_paid_impressions,
+    grain_revenue,
+)
 from colophon.session import scratch_location
 from colophon.settings import EXCLUDED_POST_TYPES, KNOWN_SITES, REPORT_ZONE, ROI_SITES
 from colophon.sources import tables
@@ -80,23 +85,15 @@ def stream_daily_traffic(
 
 # Per-article ROI ----------------------------------------------------------------
 
-_ROI_GRAIN = ["property_name", "wp_post_id", "dt_event", "user_id", "page_view_id", "session_id"]
-
-
 def _roi_partials(batch: DataFrame, sites) -> DataFrame:
-    ev = with_dt_event(article_events(batch, sites=sites, as_of=None, window_days=None))
-    return ev.groupBy(*_ROI_GRAIN).agg(
-        M.ad_impressions().alias("ads"),
-        M.paid_impressions().alias("paid"),
-        F.sum(F.when(F.col("type").isin(list(M.AD_REVENUE_TYPES)), F.col("revenue").cast(M.REVENUE_DECIMAL))).alias("rev"),
-    )
+    return audience_grain(with_dt_event(article_events(batch, sites=sites, as_of=None, window_days=None)))
 
 
 def roi_from_partials(partials: DataFrame, metadata: DataFrame, rates: DataFrame, excluded=EXCLUDED_POST_TYPES) -> DataFrame:
     agg = partials.groupBy("property_name", "wp_post_id", "dt_event").agg(
-        F.sum("ads").cast("long").alias("total_ad_impressions"),
-        F.sum("paid").cast("long").alias("ad_impressions_with_revenue"),
-        F.coalesce(F.sum("rev"), F.lit(0).cast(M.REVENUE_DECIMAL)).cast("double").alias("total_revenue"),
+        grain_ad_impressions().alias("total_ad_impressions"),
+        grain_paid_impressions().alias("ad_impressions_with_revenue"),
+        grain_revenue().alias("total_revenue"),
         F.count_distinct("user_id").alias("total_users"),
         F.count_distinct("page_view_id").alias("total_pageviews"),
         F.count_distinct("session_id").alias("total_sessions"),
