@@ -430,3 +430,34 @@ def page_rpm_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_arrival_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_arrival_lag(_events(spark, tables_dir))
+
+
+def sessions_crossing_midnight(events: DataFrame, zone: str = REPORT_ZONE, sites=KNOWN_SITES) -> DataFrame:
+    """Human sessions whose events run past midnight after their start, per site and local start day.
+
+    Daily traffic reports a session's page impressions on the local day the
+    session started; ``moved_page_views`` counts those that happened on a
+    later local date.  Rows are first reduced per (site, session, local event
+    day), combined map-side; the window over a session then holds one row per
+    day the session touched, so it is small.
+    """
+    df = human_events(events, sites).where(F.col("session_id").isNotNull())
+    per_day = df.groupBy(
+        "property_name", "session_id", local_date(F.col("timestamp"), zone).alias("event_day")
+    ).agg(F.min("session_start").alias("_start"), M.page_impressions().alias("_pv"))
+    session = Window.partitionBy("property_name", "session_id")
+    per_day = per_day.withColumn("day", local_date(F.min("_start").over(session), zone))
+    later = F.col("event_day") > F.col("day")
+    per_session = per_day.where(F.col("day").isNotNull()).groupBy("property_name", "session_id", "day").agg(
+        F.max(later).alias("_crosses"),
+        F.sum(F.when(later, F.col("_pv")).otherwise(F.lit(0))).alias("_moved"),
+    )
+    return per_session.groupBy("property_name", "day").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("_crosses")).alias("crossing_sessions"),
+        F.sum("_moved").cast("long").alias("moved_page_views"),
+    )
+
+
+def sessions_crossing_midnight_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions_crossing_midnight(_events(spark, tables_dir))

@@ -53,6 +53,7 @@ JOBS = {
     "ad_fill_rate": traffic.ad_fill_rate_job,
     "page_rpm_daily": traffic.page_rpm_daily_job,
     "revenue_arrival_lag": traffic.revenue_arrival_lag_job,
+    "sessions_crossing_midnight": traffic.sessions_crossing_midnight_job,
     "stream_daily_traffic": streaming.stream_daily_traffic_job,
     "engagement_summary": engagement.engagement_summary_job,
     "engagement_by_day": engagement.engagement_by_day_job,
