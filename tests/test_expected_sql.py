@@ -70,6 +70,7 @@ JOBS = {
     "weekly_summary": trends.weekly_summary_job,
     "daily_summary": trends.daily_summary_job,
     "roi_quality_report": exports.roi_quality_report_job,
+    "publish_roi_snapshot": exports.publish_roi_snapshot_job,
     "check_no_nulls": exports.check_no_nulls_job,
     "duplicate_events": quality.duplicate_events_job,
     "duplicate_metadata_keys": quality.duplicate_metadata_keys_job,
@@ -82,7 +83,7 @@ JOBS = {
     "stream_ingest_events": streaming.stream_ingest_events_job,
 }
 
-ORDERED = {"content_roi", "content_roi_keep_unmatched", "daily_traffic"}
+ORDERED = {"content_roi", "content_roi_keep_unmatched", "daily_traffic", "publish_roi_snapshot"}
 
 
 def test_every_expected_sql_has_a_job():
