@@ -77,7 +77,7 @@ def holdout(df: DataFrame, test_share: float = 0.2) -> tuple[DataFrame, DataFram
 def train_bot_classifier(labelled: DataFrame):
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01)
     return Pipeline(stages=[assembler, scaler, model]).fit(labelled)
 
 
