@@ -96,6 +96,8 @@ def bot_traffic_classifier(events: DataFrame, threshold: float = 0.5) -> DataFra
     features = visitor_features(events).persist()
     train, _ = holdout(features.where(F.col("label").isNotNull()))
     model = train_bot_classifier(train)
+    # The cache served the training passes; the scores below are computed when read.
+    features.unpersist()
     unflagged = features.where(F.col("label").isNull() | (F.col("label") == F.lit(0.0)))
     scored = bot_probability(model, unflagged)
     return scored.select(

@@ -58,6 +58,8 @@ def traffic_anomaly_model(events: DataFrame, z: float = 2.0) -> DataFrame:
     encoders, regression = fit_traffic_model(design)
     data = _features(encoders.transform(design))
     model = regression.fit(data)
+    # The cache served the fitting passes; the scores below are computed when read.
+    design.unpersist()
     scored = model.transform(data).withColumn("residual", F.col("log_pv") - F.col("prediction"))
     spread = scored.groupBy("property_name").agg(F.stddev_samp("residual").alias("_sigma"))
     out = scored.join(spread, "property_name", "inner")

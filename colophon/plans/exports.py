@@ -85,6 +85,8 @@ def validated_export(
         raise
     write_csv(roi, f"{out_dir}/{archive_name(as_of, zone)}")
     write_csv_gzip(roi, f"{out_dir}/{LATEST_NAME}")
+    # The cache served the checks and both writes; a caller reading the rows recomputes them.
+    roi.unpersist()
     return roi
 
 
@@ -109,6 +111,7 @@ def publish_roi_snapshot(
     archive = write_csv(roi, f"{archive_dir}/{archive_name(as_of, zone)}")
     recompress_csv(spark, archive, f"{archive_dir}/{LATEST_NAME}")
     recompress_csv(spark, archive, f"{consumer_dir}/{CONSUMER_NAME}")
+    roi.unpersist()
     return roi
 
 
