@@ -145,8 +145,8 @@ def weekly_summary(
 
     Daily rows come from ``[week_end - (history_days - 1), week_end + 1)``, so
     with the default 28 days at most three earlier weeks form the baseline.
-    ``engaged_minutes_trend='constant'`` reports ``high`` as the original report
-    did; ``'baseline'`` labels engaged minutes against up to ``lookback``
+    ``engaged_minutes_trend='constant'`` always reports ``high`` (the report's
+    fixed label); ``'baseline'`` labels engaged minutes against up to ``lookback``
     earlier weeks, like page views (``normal`` for a site without engagement).
     """
     end = as_date(week_end)
