@@ -37,6 +37,7 @@ def test_reports_hold_the_summary_fields_escaped(spark, out_dir):
 
 
 def test_report_text_is_escaped(spark):
+    # A made-up summary row whose site name carries markup.
     summary = spark.createDataFrame(
         [("<b>&x", "June 1 - June 7, 2026", 10, 5, 2.0, 3, "1:00", 12.5, "high", "high")],
         "property_name string, report_date string, latest_pageviews long, latest_sessions long, latest_pps double, "
