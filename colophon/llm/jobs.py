@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import os
 
-from colophon.llm import line_chunks, phrase_index, quality
+from pyspark.sql import DataFrame, SparkSession
+
+from colophon.llm import byte_bpe as bpe, line_chunks, near_duplicates as near_duplicates_of, phrase_index, quality, token_records as records
 from colophon.llm.frames import read_table
+from colophon.session import scratch_location
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,3 +25,22 @@ def decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the line chunks that stand elsewhere before."""
     return line_chunks.remove_repeated_chunks(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word runs."""
+    return near_duplicates_of.find_near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, similarity=0.85)
+
+
+def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every document as a record of token ids in order of id, and read the records back."""
+    folder = scratch_location(spark, "token-records")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    manifest = records.write_records(read_table(spark, tables_dir, "documents"), folder, tokenizer, end_id=2)
+    return records.read_records(manifest, folder)
+
+
+def byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with a byte-level vocabulary and decode it again."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return bpe.round_trip(read_table(spark, tables_dir, "documents"), ranks)
