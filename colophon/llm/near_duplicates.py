@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from colophon.llm.components import connected_components
 from colophon.llm.frames import sized, stored
+from colophon.llm.words import hash_words, mix
 
 #: A pair at similarity 0.8 shares no band with a probability of 1 in 3,000, at 0.85 of 1 in 200,000.
 BANDS, BAND_ROWS = 32, 7
@@ -34,22 +35,17 @@ FACTORS = _RANDOM.integers(1, 1 << 63, HASHES, dtype="u8") * np.uint64(2) + np.u
 BAND_FACTORS = _RANDOM.integers(1, 1 << 63, BAND_ROWS, dtype="u8") * np.uint64(2) + np.uint64(1)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ x >> np.uint64(32)
-
-
-def shingles(text: str | None, size: int) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``size`` words; a shorter text is one run."""
-    words = (text or "").encode().lower().split()  # lower-cases A-Z only, splits at ASCII white space
-    if not words:
-        return np.empty(0, "u8")
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "u8", len(words))
-    n = max(1, len(words) - size + 1)
-    total = np.full(n, min(size, len(words)), "u8")
-    for i in range(min(size, len(words))):
-        total = _mix(total + hashes[i : i + n])
-    return np.unique(total)
+def shingles(texts: list[str | None], size: int) -> list[np.ndarray]:
+    """For each text, sorted distinct hashes of all runs of ``size`` words; a shorter text is one run."""
+    words = hash_words(texts)
+    found = []
+    for start, end in zip(np.append(0, words.ends[:-1] + 1), words.ends):
+        n, own = min(size, end - start), words.hashes[start:end]
+        total = np.full(max(0, len(own) - n + 1) if n else 0, n, "u8")
+        for i in range(n):
+            total = mix(total + own[i : i + len(total)])
+        found.append(np.unique(total))
+    return found
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -96,10 +92,10 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                sets = [shingles(text.as_py(), size) for text in part.column(1)]
+                sets = shingles(part.column(1).to_pylist(), size)
                 full = [s if len(s) else np.zeros(1, "u8") for s in sets]
-                values = _mix(signatures(full))
-                bands = _mix((values.reshape(-1, BANDS, BAND_ROWS) * BAND_FACTORS).sum(axis=2, dtype="u8") + np.arange(BANDS, dtype="u8"))
+                values = mix(signatures(full))
+                bands = mix((values.reshape(-1, BANDS, BAND_ROWS) * BAND_FACTORS).sum(axis=2, dtype="u8") + np.arange(BANDS, dtype="u8"))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0), pa.array([len(s) for s in sets], pa.int64()),
@@ -142,8 +138,8 @@ def verified_pairs(pairs: DataFrame, texts: DataFrame, size: int, similarity: fl
             keep = []
             for a, b in zip(batch.column(2), batch.column(3)):
                 if (text := a.as_py()) != last_text or last_set is None:
-                    last_text, last_set = text, shingles(text, size)
-                other = shingles(b.as_py(), size)
+                    last_text, (last_set,) = text, shingles([text], size)
+                (other,) = shingles([b.as_py()], size)
                 shared = len(np.intersect1d(last_set, other, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(last_set) + len(other) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
