@@ -157,7 +157,7 @@ def shipped(docs: DataFrame, path: str) -> str:
 def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return ``doc_id`` and ``ids`` (array of int) of every whole text; null encodes as empty.
 
-    Rows are encoded one by one: repeated rows and ids get one row each, an empty table none; other
+    Each text is decoded again and compared; a difference raises ValueError.  Rows are encoded one by one: repeated rows and ids get one row each, an empty table none; other
     columns are ignored.
     """
     name = shipped(docs, ranks_path)
@@ -166,7 +166,10 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
         coder = _coder(SparkFiles.get(name))
         for batch in batches:
             for part in _slices(batch):
-                ids = [coder.encode(text or "").astype("i4") for text in part.column(1).to_pylist()]
+                texts = part.column(1).to_pylist()
+                ids = [coder.encode(text or "").astype("i4") for text in texts]
+                if any(coder.decode(own.tolist()) != (text or "").encode() for own, text in zip(ids, texts)):
+                    raise ValueError("a text does not decode to itself")
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

@@ -4,9 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-
-from colophon.llm import byte_bpe as bpe, line_chunks, near_duplicates as near_duplicates_of, phrase_index, quality, token_records as records
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from colophon.llm import (
+    byte_bpe as bpe,
+    language_id as languages,
+    language_model,
+    line_chunks,
+    near_duplicates as near_duplicate_groups,
+    phrase_index,
+    quality,
+    repeated_bytes as byte_dedup,
+    token_records as records,
+)
 from colophon.llm.frames import read_table
 from colophon.session import scratch_location
 
@@ -29,7 +39,7 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word runs."""
-    return near_duplicates_of.find_near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, similarity=0.85)
+    return near_duplicate_groups.find_near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, similarity=0.85)
 
 
 def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,3 +54,29 @@ def byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document with a byte-level vocabulary and decode it again."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return bpe.round_trip(read_table(spark, tables_dir, "documents"), ranks)
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Documents that models don't learn from, by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    documents, held_out = read_table(spark, tables_dir, "documents"), _held_out(3, 1)
+    network = languages.train(documents.where(~held_out))
+    return languages.predict(documents, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def lm_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned from six sevenths of them."""
+    documents, held_out = read_table(spark, tables_dir, "documents"), _held_out(7, 2)
+    model, counts = language_model.train(documents.where(~held_out))
+    scores = language_model.score(documents, model, counts)
+    return scores.select("doc_id", held_out.alias("held_out"), *(c for c in scores.columns if c != "doc_id"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 200-byte strings that occur elsewhere, as counts and a digest."""
+    kept = byte_dedup.remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

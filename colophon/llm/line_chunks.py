@@ -34,7 +34,7 @@ def line_chunks(text: Column, border_every: int = BORDER_EVERY, passage_chars: i
 
 def remove_repeated_chunks(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    border_every: int = BORDER_EVERY, passage_chars: int = PASSAGE_CHARS,
+    border_every: int = BORDER_EVERY, passage_chars: int = PASSAGE_CHARS, keep_columns: bool = False,
 ) -> DataFrame:
     """Return ``doc_id``, ``text`` without repeated chunks, ``n_lines`` and ``n_removed`` (lines).
 
@@ -42,10 +42,12 @@ def remove_repeated_chunks(
     occurrence in the smallest document id, and there the first, stays; null ids come first.  Exact
     copies of a document lose all such chunks and may end up empty; a null text stays null and has no
     lines.  Rows that share an id and a text are copies of one row: all of them keep what the first
-    keeps.  An empty table gives no rows; other columns are ignored.
+    keeps.  An empty table gives no rows.  Other columns are left out, or with ``keep_columns`` put into a
+    struct ``other``.
     """
-    text = F.col(text_col)
-    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
+    own = [F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")]
+    others = [c for c in docs.columns if c not in (id_col, text_col)] if keep_columns else []
+    rows = docs.select(*own, *([F.struct(*(F.col(f"`{c}`") for c in others)).alias("other")] if others else []))
     chunks = rows.select("doc_id", F.posexplode(line_chunks(F.col("text"), border_every, passage_chars)).alias("k", "lines"))
     chunks = chunks.select("doc_id", "k", F.array_join("lines", "\n").alias("chunk"), F.size("lines").alias("n"))
     chunks = chunks.where((F.col("n") > 1) | (F.char_length("chunk") >= passage_chars)).withColumn("hash", F.xxhash64("chunk"))
@@ -72,4 +74,5 @@ def remove_repeated_chunks(
         F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(F.flatten("cut.kept"), "\n")).alias("text"),
         F.greatest(n_lines, F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.col("cut.n_lines") - size(F.col("cut.kept")), F.lit(0)).cast("long").alias("n_removed"),
+        *(["other"] if others else []),
     )
