@@ -13,7 +13,7 @@ BLANKS = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: Tables up to this many rows of a few numbers each may be sent whole to every executor (tens of MB).
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 250_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
