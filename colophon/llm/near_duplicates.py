@@ -30,6 +30,10 @@ MISS_PROBABILITY = 1e-6
 #: Hashes that are sketched together: few enough for the processor's cache.
 BLOCK = 1 << 15
 
+#: Buckets up to this size are compared pair by pair, larger ones in blocks of members that ask and members
+#: that are asked.
+SMALL_BUCKET, ASKED_BLOCK, BLOCK_MEMBERS = 30, 256, 1024
+
 _RANDOM = np.random.default_rng(20)
 FACTORS = _RANDOM.integers(1, 1 << 63, HASHES, dtype="u8") * np.uint64(2) + np.uint64(1)
 BAND_FACTORS = _RANDOM.integers(1, 1 << 63, BAND_ROWS, dtype="u8") * np.uint64(2) + np.uint64(1)
@@ -148,6 +152,65 @@ def verified_pairs(pairs: DataFrame, texts: DataFrame, size: int, similarity: fl
     return pairs.join(side("b", "text_b"), "b").join(side("a", "text_a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def open_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of all buckets that hold several components, with ``component``, the bucket's ``size``,
+    and ``asked``: whether the member is outside the bucket's largest component."""
+    roots = connected_components(links).select(F.col("id").alias("rep"), "component")
+    grouped = members.join(roots, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    parts = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    sizes = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.sum("n").alias("size"), F.max_by("component", F.struct("n", "component")).alias("main"))
+    still_open = grouped.join(sizes.where("parts > 1"), "bucket")
+    asked = F.col("component") != F.col("main")
+    return stored(still_open.select("bucket", "rep", "n_shingles", "component", "size", asked.alias("asked")), "open-buckets")
+
+
+def links_in_blocks(members: DataFrame, sketches: DataFrame, texts: DataFrame, size: int, similarity: float, miss: float) -> DataFrame:
+    """Links between components inside large buckets, found without a row for each pair.
+
+    Every member outside the largest component is compared with all members, block by block.  A pair that
+    shares several buckets is compared in the first of them only.
+    """
+    least, percent = least_matches(similarity, miss), round(100 * similarity)
+
+    def compare(table: pa.Table) -> pa.Table:
+        rep, component, n = (table.column(c).to_numpy() for c in ("rep", "component", "n_shingles"))
+        component, asks, asked = component.copy(), table.column("asks").to_numpy(), table.column("asked").to_numpy()
+        signature = _bytes_column(table.column("signature"))
+        bands = np.array(table.column("bands").to_pylist(), "i8")
+        here = bands == table.column("bucket")[0].as_py()
+        sets = [set(s.tolist()) for s in shingles(table.column("text").to_pylist(), size)]
+        found = []
+        for i in np.flatnonzero(asks):
+            rest = ~asks & (component != component[i]) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i])) & ~(asked & (rep < rep[i]))
+            alive = np.flatnonzero(rest)
+            same = bands[alive] == bands[i]
+            alive = alive[here[alive, same.argmax(axis=1)]]
+            matches = np.zeros(len(alive), "i4")
+            for k, needed in enumerate(least):
+                span = slice(k * BATCH, (k + 1) * BATCH)
+                matches = matches + (signature[alive, span] == signature[i, span]).sum(axis=1)
+                alive, matches = alive[matches >= needed], matches[matches >= needed]
+            for j in alive.tolist():
+                if component[i] != component[j]:
+                    shared = len(sets[i] & sets[j])
+                    if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
+                        found.append((min(rep[i], rep[j]), max(rep[i], rep[j])))
+                        component[component == component[j]] = component[i]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    counts = members.groupBy("bucket").agg(
+        F.ceil(F.count_if("asked") / ASKED_BLOCK).alias("asked_blocks"), F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks")
+    )
+    rows = members.join(counts, "bucket")
+    block = lambda n: F.pmod(F.xxhash64("rep"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
+    asking = rows.where("asked").select("*", F.lit(True).alias("asks"), block("asked_blocks").alias("x"), every("blocks").alias("y"))
+    all_rows = rows.select("*", F.lit(False).alias("asks"), every("asked_blocks").alias("x"), block("blocks").alias("y"))
+    full = texts.select(F.col("doc_id").alias("rep"), "text").join(sketches.select("rep", "signature", "bands"), "rep")
+    units = asking.union(all_rows).join(full, "rep").drop("size", "asked_blocks", "blocks")
+    return units.groupBy("bucket", "x", "y").applyInArrow(compare, "a long, b long")
+
+
 def find_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, similarity: float = 0.8,
     miss: float = MISS_PROBABILITY,
@@ -178,33 +241,23 @@ def find_near_duplicates(
         likely = stored(likely_pairs(pairs, own_sketches, similarity, miss), "likely-pairs")
         return stored(verified_pairs(likely, texts, shingle_words, similarity), "near-duplicate-links")
 
-    # First the smallest partner of each document: this connects most groups of copies.
+    # First the smallest partner of each document, then one member of each bucket: this connects most groups.
     links = confirm(met.groupBy("rep").agg(F.min("low").alias("a")).where("a < rep").select("a", F.col("rep").alias("b")))
+    grouped = open_buckets(met, links)
+    lead = grouped.groupBy("bucket").agg(F.min_by(F.struct("rep", "component"), F.xxhash64("rep")).alias("lead"))
+    others = grouped.join(lead, "bucket").where(F.col("lead.component") != F.col("component"))
+    links = links.union(confirm(others.select(F.least("rep", "lead.rep").alias("a"), F.greatest("rep", "lead.rep").alias("b")).distinct()))
+
+    # Then all that share a bucket but no component: small buckets by pairs, large ones in blocks.
+    grouped = open_buckets(met, links)
+    small = grouped.where(F.col("size") <= SMALL_BUCKET)
+    other = small.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("rep", "n_shingles", "component")))
+    close = 100 * F.least("n_shingles", "n_shingles_b") >= round(100 * similarity) * F.greatest("n_shingles", "n_shingles_b")
+    pairs = small.join(other, "bucket").where((F.col("component") < F.col("component_b")) & close)
+    pairs = pairs.select(F.least("rep", "rep_b").alias("a"), F.greatest("rep", "rep_b").alias("b")).distinct()
+    large = grouped.where(F.col("size") > SMALL_BUCKET)
+    links = links.union(confirm(pairs)).union(stored(links_in_blocks(large, places, texts, shingle_words, similarity, miss), "block-links"))
     done = connected_components(links)
-    for turn in range(1, 20):
-        roots = done.select(F.col("id").alias("rep"), "component")
-        grouped = met.join(roots, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-        grouped = stored(grouped.select("bucket", "rep", "n_shingles", "component"), "open-buckets")
-        sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        sizes = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-        open_pairs = sizes.agg(F.sum(F.col("n") * F.col("n") - F.col("within"))).first()[0] or 0
-        if not open_pairs:
-            break
-        if last := open_pairs <= 20 * grouped.count() or turn == 19:
-            # Few enough are left: compare all that share a bucket but no component.
-            other = grouped.toDF("bucket", "rep_b", "n_b", "component_b")
-            close = 100 * F.least("n_shingles", "n_b") >= round(100 * similarity) * F.greatest("n_shingles", "n_b")
-            pairs = grouped.join(other, "bucket").where((F.col("component") < F.col("component_b")) & close)
-            pairs = pairs.select(F.least("rep", "rep_b").alias("a"), F.greatest("rep", "rep_b").alias("b"))
-        else:
-            # Large groups: everyone against one member of the bucket, another one in every turn.
-            lead = grouped.groupBy("bucket").agg(F.min_by(F.struct("rep", "component"), F.xxhash64("rep", F.lit(turn))).alias("lead"))
-            pairs = grouped.join(lead, "bucket").where(F.col("lead.component") != F.col("component"))
-            pairs = pairs.select(F.least("rep", "lead.rep").alias("a"), F.greatest("rep", "lead.rep").alias("b"))
-        links = links.union(confirm(pairs.distinct()))
-        done = connected_components(links)
-        if last:
-            break
 
     found = classes.join(done, F.col("rep") == F.col("id"), "left").select(
         F.col("set_hash").alias("h"), F.col("n_shingles").alias("n"), F.coalesce("component", "rep").alias("class_component")
