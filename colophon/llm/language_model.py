@@ -23,10 +23,11 @@ from colophon.llm.words import hash_words, mix
 CLASSES = MEMBERS = 32
 LEAVES = CLASSES * MEMBERS
 #: Rows of the weight table: buckets of the last word and of the one before, then the members of each
-#: class by themselves and with the last word.
+#: class by themselves and with the last word; the last row holds the classes by themselves.
 LAST, BEFORE, OWN, WITH_LAST = 4096, 4096, CLASSES, 8192
 FIRST = np.cumsum([0, LAST, BEFORE, OWN])
 ROWS = LAST + BEFORE + 2 * OWN + WITH_LAST
+ALWAYS = ROWS - 1
 ONES, NOTHING = np.ones(CLASSES, "f4"), np.zeros((1, CLASSES), "f4")
 #: Weight rows that travel together.
 BLOCK = 64
@@ -75,9 +76,10 @@ def features(keys: np.ndarray, starts: np.ndarray) -> Features:
     )
 
 
-def _odds(weights: np.ndarray, rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The unnormalised probabilities of all outcomes, and their sums."""
+def _odds(weights: np.ndarray, rows: list[np.ndarray], base: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unnormalised probabilities of all outcomes, and their sums; ``base`` holds for all tokens."""
     total = weights.take(rows[0], axis=0)
+    total += base
     for r in rows[1:]:
         total += weights.take(r, axis=0)
     np.exp(np.clip(total, -40, 40, out=total), out=total)
@@ -89,8 +91,8 @@ def log_leaf(weights: np.ndarray, f: Features) -> np.ndarray:
     out = np.zeros(len(f.classes))
     for i in range(0, len(out), BATCH):
         s = slice(i, i + BATCH)
-        for rows, outcome in ((f.class_rows, f.classes[s]), (f.member_rows, f.members[s])):
-            odds, total = _odds(weights, [r[s] for r in rows])
+        for rows, outcome, base in ((f.class_rows, f.classes[s], weights[ALWAYS]), (f.member_rows, f.members[s], NOTHING)):
+            odds, total = _odds(weights, [r[s] for r in rows], base)
             out[s] += np.log(odds[np.arange(len(outcome)), outcome] / total)
     return out
 
@@ -112,14 +114,24 @@ class Trainer:
         self.power = np.full(ROWS, 1e-3, "f4")
         self.seen = np.zeros(ROWS, "f4")
 
+    def _start(self, f: Features) -> None:
+        """Begin with the shares of classes and members in the first texts, without regard to context."""
+        counts = np.bincount(f.classes * MEMBERS + f.members, minlength=LEAVES).reshape(CLASSES, MEMBERS)
+        self.weights[ALWAYS] = np.log(counts.sum(axis=1) + 0.1) - np.log(len(f.classes))
+        self.weights[FIRST[2] : FIRST[3]] = np.log((counts + 0.1) / (counts.sum(axis=1, keepdims=True) + 0.1 * MEMBERS))
+        self.seen[ALWAYS] = len(f.classes)
+        self.seen[FIRST[2] : FIRST[3]] = 1
+
     def learn(self, f: Features) -> None:
+        if not self.seen[ALWAYS]:
+            self._start(f)
         for i in range(0, len(f.classes), BATCH):
             s = slice(i, i + BATCH)
-            self._step([r[s] for r in f.class_rows], f.classes[s])
-            self._step([r[s] for r in f.member_rows], f.members[s])
+            self._step([r[s] for r in f.class_rows], f.classes[s], self.weights[ALWAYS])
+            self._step([r[s] for r in f.member_rows], f.members[s], NOTHING)
 
-    def _step(self, rows: list[np.ndarray], outcome: np.ndarray) -> None:
-        error, total = _odds(self.weights, rows)
+    def _step(self, rows: list[np.ndarray], outcome: np.ndarray, base: np.ndarray) -> None:
+        error, total = _odds(self.weights, rows, base)
         error /= total[:, None]
         error[np.arange(len(outcome)), outcome] -= 1
         for r in rows:  # add up the errors of each row: running sums, less those before the row
