@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from colophon.functions.calendar import local_hour, utc_date
 from colophon.operators import measures as M
+from colophon.session import stored
 from colophon.settings import KNOWN_SITES, REPORT_ZONE
 from colophon.sources import tables
 
@@ -93,11 +94,9 @@ def held_out_auc(model, test: DataFrame) -> float:
 
 def bot_traffic_classifier(events: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Score visitors with no bot-flagged row: probability of being a bot and the resulting flag."""
-    features = visitor_features(events).persist()
+    features = stored(visitor_features(events), "visitor-features")
     train, _ = holdout(features.where(F.col("label").isNotNull()))
     model = train_bot_classifier(train)
-    # The cache served the training passes; the scores below are computed when read.
-    features.unpersist()
     unflagged = features.where(F.col("label").isNull() | (F.col("label") == F.lit(0.0)))
     scored = bot_probability(model, unflagged)
     return scored.select(

@@ -12,7 +12,7 @@ _SNAPSHOT_UPDATE_ID = -(2**63)
 def apply_change_feed(snapshot: DataFrame, updates: DataFrame, key, value_columns) -> DataFrame:
     """Current rows after applying ``updates`` (``op`` upsert/delete) to ``snapshot``.
 
-    Candidates per key are the snapshot row and the distinct updates; the
+    Candidates per key are the snapshot row and the updates; the
     winner has the greatest ``modified_at``, then updates beat the snapshot,
     then the greater ``update_id``.  A winning delete removes the key.  The
     winner is chosen with ``max_by`` (a partial aggregate), so a key with
@@ -24,7 +24,7 @@ def apply_change_feed(snapshot: DataFrame, updates: DataFrame, key, value_column
         *key, *values, "modified_at",
         F.lit("upsert").alias("op"), F.lit(0).alias("_is_update"), F.lit(_SNAPSHOT_UPDATE_ID).cast("long").alias("_uid"),
     )
-    upd = updates.distinct().select(
+    upd = updates.select(
         *key, *values, "modified_at", "op", F.lit(1).alias("_is_update"), F.col("update_id").cast("long").alias("_uid"),
     )
     candidates = snap.unionByName(upd)

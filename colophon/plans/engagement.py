@@ -201,15 +201,14 @@ def engaged_sessions_by_device(engagement: DataFrame) -> DataFrame:
 
 
 def split_shards(engagement: DataFrame, first_shard: str, last_shard: str):
-    """Hits of the shards in range, split into valid rows (with ``event_day``) and quarantined rows."""
-    in_range = engagement.where(
-        (F.col("event_date") >= F.lit(first_shard)) & (F.col("event_date") <= F.lit(last_shard))
-    ).withColumn("event_day", shard_date(F.col("event_date")))
-    good = in_range.where(F.col("event_day").isNotNull())
-    bad = in_range.where(F.col("event_day").isNull()).drop("event_day").withColumn(
-        "reason", F.lit("malformed shard date")
-    )
-    return good, bad
+    """Hits of the shards in range (with ``event_day``), and all hits whose shard date is malformed.
+
+    A malformed date has no place in any range, so those rows are taken from the whole export.
+    """
+    dated = engagement.withColumn("event_day", shard_date(F.col("event_date")))
+    good = dated.where(F.col("event_date").between(first_shard, last_shard) & F.col("event_day").isNotNull())
+    bad = dated.where(F.col("event_day").isNull()).drop("event_day")
+    return good, bad.withColumn("reason", F.lit("malformed shard date"))
 
 
 def ingest_engagement_shards(
@@ -222,15 +221,17 @@ def ingest_engagement_shards(
     """Land a shard range as one table partitioned by ``event_day``; quarantine malformed shards.
 
     Writes ``{out_dir}/engagement_events`` (dynamic partition overwrite, so a
-    rerun replaces the same days) and ``{out_dir}/quarantine``, and returns the
-    landed table read back.
+    rerun replaces the same days) and ``{out_dir}/quarantine/<first>-<last>``, which
+    only a rerun of the same range replaces.  Returns the days in range read back.
     """
     good, bad = split_shards(engagement, first_shard, last_shard)
     table = f"{out_dir}/engagement_events"
     good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(table)
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{first_shard}-{last_shard}")
     columns = [*engagement.columns, "event_day"]
-    return spark.read.parquet(table).select(*columns)
+    landed = spark.read.schema(good.schema).parquet(table)
+    days = [F.to_date(F.lit(shard), "yyyyMMdd") for shard in (first_shard, last_shard)]
+    return landed.where(F.col("event_day").between(*days)).select(*columns)
 
 
 # Jobs over a table folder ------------------------------------------------------
@@ -276,5 +277,4 @@ def ingest_engagement_shards_job(
     first_shard: str = DEFAULT_FIRST_SHARD, last_shard: str = DEFAULT_LAST_SHARD,
 ) -> DataFrame:
     out_dir = out_dir or scratch_location(spark, "engagement-shards")
-    engagement = tables.read_engagement_events(spark, tables_dir, first_shard, last_shard)
-    return ingest_engagement_shards(spark, engagement, out_dir, first_shard, last_shard)
+    return ingest_engagement_shards(spark, _engagement(spark, tables_dir), out_dir, first_shard, last_shard)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from colophon.settings import PREVIEW_ROWS
 from colophon.sources import tables
@@ -17,10 +17,13 @@ def preview_events(events: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 def stratified_event_sample(events: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each row kept independently with probability ``fraction`` (so each site is sampled at that rate).
 
-    Bernoulli sampling runs inside the scan tasks with no shuffle.  The same
-    seed over the same files and split settings selects the same rows.
+    A row is kept by a hash of the seed, its file's name and its place in the
+    file, so the same seed selects the same rows however the files are split,
+    and repeated rows are kept or dropped independently.  ``events`` must come
+    from a Parquet scan.  Nothing is shuffled.
     """
-    return events.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return events.where(F.pmod(place, F.lit(1 << 32)) < int(fraction * (1 << 32)))
 
 
 # Warehouse query over the table folder: page impressions per site and UTC day.

@@ -6,7 +6,6 @@ All checks run before any write, so a failed gate leaves no output.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from colophon import schemas
@@ -19,8 +18,8 @@ from colophon.operators.checks import (
     check_rows_per_key,
     gate,
 )
-from colophon.plans.roi import content_roi
-from colophon.session import scratch_location
+from colophon.plans.roi import content_roi, sort_roi
+from colophon.session import scratch_location, stored
 from colophon.settings import DEFAULT_AS_OF, REPORT_ZONE, ROI_SITES, ROWS_PER_SITE_THRESHOLD
 from colophon.sinks.csv import read_csv_text, recompress_csv, write_csv, write_csv_gzip
 from colophon.sources import tables
@@ -74,19 +73,15 @@ def validated_export(
     """Build content_roi, run the gate, then write the dated CSV and its gzip copy.
 
     Raises :class:`~colophon.operators.checks.QualityGateError` naming the
-    failed checks, before writing anything, when any check fails.
+    failed checks, before writing any export, when any check fails.  The table
+    is computed once, into the shared folder; checks, exports and the returned
+    rows all read it from there.
     """
-    roi = content_roi(events, metadata, rates, as_of=as_of).persist(StorageLevel.MEMORY_AND_DISK)
-    run_date = local_day_of(as_utc(as_of), zone)
-    try:
-        gate(roi_checks(roi, run_date, threshold, expected_sites))
-    except Exception:
-        roi.unpersist()
-        raise
+    rows = stored(content_roi(events, metadata, rates, as_of=as_of, sort=False), "roi-checked")
+    gate(roi_checks(rows, local_day_of(as_utc(as_of), zone), threshold, expected_sites))
+    roi = sort_roi(rows)
     write_csv(roi, f"{out_dir}/{archive_name(as_of, zone)}")
     write_csv_gzip(roi, f"{out_dir}/{LATEST_NAME}")
-    # The cache served the checks and both writes; a caller reading the rows recomputes them.
-    roi.unpersist()
     return roi
 
 
@@ -102,16 +97,14 @@ def publish_roi_snapshot(
 ) -> DataFrame:
     """The scheduled publish: a dated archive, a latest gzip copy and a consumer gzip copy.
 
-    The table is computed once; the archive is written first and both gzip
-    copies are re-encoded from the archive's text, so a lost executor after
-    the first write does not recompute the query, and the copies match the
-    archive field for field.  A rerun for the same day replaces its archive.
+    The table is computed once, into the shared folder, where the archive and
+    the returned rows come from; both gzip copies are re-encoded from the
+    archive's text, so they match it field for field.  A rerun for the same day replaces its archive.
     """
-    roi = content_roi(events, metadata, rates, as_of=as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    roi = sort_roi(stored(content_roi(events, metadata, rates, as_of=as_of, sort=False), "roi-snapshot"))
     archive = write_csv(roi, f"{archive_dir}/{archive_name(as_of, zone)}")
     recompress_csv(spark, archive, f"{archive_dir}/{LATEST_NAME}")
     recompress_csv(spark, archive, f"{consumer_dir}/{CONSUMER_NAME}")
-    roi.unpersist()
     return roi
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from colophon import schemas
 from colophon.functions.calendar import as_utc, utc_date
 from colophon.operators.enrich import POST_KEY, assert_unique_keys
-from colophon.operators.filters import article_events, with_dt_event
+from colophon.operators.filters import article_events, with_dt_event, with_event_date_bounds
 from colophon.plans.roi import content_roi, dictionary_for_roi, finish_roi, roi_aggregates
 from colophon.session import scratch_location
 from colophon.settings import EXCLUDED_POST_TYPES, ROI_SITES, ROI_WINDOW_DAYS
@@ -189,9 +189,11 @@ def _finalised_rows(events, dictionary, rates, chunk, last, sites, window_days)
     window = dt.timedelta(days=window_days)
     first_day = window_start_date(chunk[0], window_days)
     ev = article_events(events, sites=sites, as_of=None, window_days=None)
-    ev = ev.where(F.col("timestamp") >= F.lit(as_utc(chunk[0]) - window))
-    if chunk[-1] != last:
-        ev = ev.where(F.col("timestamp") < F.lit(as_utc(chunk[-1]) - window + dt.timedelta(days=1)))
+    start = as_utc(chunk[0]) - window
+    end = None if chunk[-1] == last else as_utc(chunk[-1]) - window + dt.timedelta(days=1)
+    ev = with_event_date_bounds(ev.where(F.col("timestamp") >= F.lit(start)), start, end)
+    if end is not None:
+        ev = ev.where(F.col("timestamp") < F.lit(end))
     day = utc_date(F.col("timestamp"))
     last_day = as_utc(last).date()
     run_day = F.least(F.date_add(day, window_days), F.lit(last_day))

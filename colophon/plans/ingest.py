@@ -36,20 +36,17 @@ def split_events(events: DataFrame, sites=KNOWN_SITES, event_types=EVENT_TYPES):
     return good, bad
 
 
-def one_row_per_event(good: DataFrame, files_per_date: int = 4) -> DataFrame:
+def one_row_per_event(good: DataFrame) -> DataFrame:
     """Collapse repeated deliveries to one row per ``event_id``, clustered for a partitioned write.
 
-    One shuffle on (event date, id bucket) serves both the de-duplication
-    (copies of an event share date and bucket) and the write: every date is
-    spread over ``files_per_date`` tasks and each task writes few files.
+    The rebalance gathers each date and lets adaptive execution split large
+    dates and join small ones, so tasks and files per date follow the volume.
     """
-    bucket = F.pmod(F.xxhash64(F.col("event_id")), F.lit(files_per_date))
-    clustered = good.withColumn("_bucket", bucket).repartition("event_date", "_bucket")
-    return clustered.dropDuplicates(["event_date", "_bucket", "event_id"]).drop("_bucket")
+    return good.dropDuplicates(["event_id"]).hint("rebalance", "event_date")
 
 
 def ingest_client_events(
-    spark: SparkSession, events: DataFrame, out_dir: str, sites=KNOWN_SITES, files_per_date: int = 4
+    spark: SparkSession, events: DataFrame, out_dir: str, sites=KNOWN_SITES
 ) -> DataFrame:
     """Land events into ``{out_dir}/client_events`` partitioned by UTC ``event_date``.
 
@@ -60,7 +57,7 @@ def ingest_client_events(
     good, bad = split_events(events.select(*EVENT_COLUMNS), sites)
     table = f"{out_dir}/client_events"
     (
-        one_row_per_event(good, files_per_date)
+        one_row_per_event(good)
         .write.mode("overwrite").option("partitionOverwriteMode", "static")
         .partitionBy("event_date").parquet(table)
     )

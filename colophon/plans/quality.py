@@ -1,8 +1,8 @@
 """Data-quality reports on the raw inputs.
 
 Each is one or two aggregates.  Row-level comparisons (copies of an event or
-dictionary key) group by every column first, so identical copies collapse
-map-side before any shuffle, and then by the key.
+dictionary key) group by key and row fingerprint first, so identical copies
+collapse map-side before any shuffle, and then by the key.
 """
 
 from __future__ import annotations
@@ -20,9 +20,16 @@ from colophon.sources import tables
 
 
 def copies_and_versions(df: DataFrame, key) -> DataFrame:
-    """Per key: rows (copies) and distinct rows over all columns (NULL equal to NULL)."""
+    """Per key: rows (copies) and distinct rows over all columns (NULL equal to NULL).
+
+    Rows are told apart by a 128-bit fingerprint that also holds which columns are NULL, so long
+    text never enters the shuffle.
+    """
     key = list(key)
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    values = [F.col(c) for c in df.columns]
+    marks = [c.isNull() for c in values]
+    prints = [F.xxhash64(*marks, *values).alias("_first"), F.xxhash64(F.lit(1), *values, *marks).alias("_second")]
+    versions = df.select(*key, *prints).groupBy(*key, "_first", "_second").agg(F.count(F.lit(1)).alias("_n"))
     return versions.groupBy(*key).agg(
         F.sum("_n").cast("long").alias("copies"),
         F.count(F.lit(1)).alias("versions"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from colophon.functions.calendar import as_utc, last_complete_week, local_day_of
 from colophon.functions.text import capitalize_first, html_escape
 from colophon.plans.trends import daily_summary, period_check, weekly_summary
-from colophon.session import scratch_location
+from colophon.session import scratch_location, stored
 from colophon.settings import DEFAULT_AS_OF, DEFAULT_REPORT_DAY, DEFAULT_WEEK_END, KNOWN_SITES, REPORT_ZONE
 from colophon.sinks.text import write_text_files
 from colophon.sources import tables
@@ -25,56 +25,40 @@ REPORT_COLUMNS = ("property_name", "report_kind", "report_date", "site_label", "
 OUTBOX_COLUMNS = ("subscription_id", "property_name", "report_kind", "sender", "recipients", "subject", "html")
 
 _KIND_TITLE = {"weekly": "Weekly analytics report for ", "daily": "Daily analytics report for "}
-_HEADING = {"weekly": "Weekly Analytics Report for ", "daily": "Daily Analytics Report for "}
-_PERIOD_LABEL = {"weekly": "Week", "daily": "Day"}
-_COMPARED_WITH = {"weekly": "the previous weeks", "daily": "the same weekday of the previous weeks"}
+_BASELINE = {"weekly": "earlier weeks", "daily": "the same weekday in earlier weeks"}
 
-_STYLE = (
-    "body{font-family:Arial,Helvetica,sans-serif;color:#222;background:#f6f6f6;margin:0;padding:24px}"
-    ".card{max-width:640px;margin:auto;background:#fff;border-radius:8px;padding:24px}"
-    ".metrics{display:flex;flex-wrap:wrap;gap:12px}"
-    ".metric{flex:1 1 45%;background:#f0f4f8;border-radius:6px;padding:12px;text-align:center}"
-    ".value{font-size:24px;font-weight:bold}.label{font-size:12px;color:#555}"
-)
 
+def _shown(value: F.Column) -> F.Column:
+    """A value as escaped text; a dash when it is missing."""
+    return html_escape(F.coalesce(value.cast("string"), F.lit("–")))
 
-def _text(col) -> F.Column:
-    """Display text of a value: escaped, or ``n/a`` when missing."""
-    return html_escape(F.coalesce(col.cast("string"), F.lit("n/a")))
 
-
-def _metric(value: F.Column, label: str) -> F.Column:
-    return F.concat(
-        F.lit('<div class="metric"><div class="value">'), value,
-        F.lit(f'</div><div class="label">{label}</div></div>'),
-    )
+def report_facts(kind: str) -> list[tuple[str, F.Column]]:
+    """What a report states about its period, as (measure, value)."""
+    return [
+        ("Pageviews", F.col("latest_pageviews")),
+        (f"Pageviews against {_BASELINE[kind]}", F.format_string("%.1f%%", "pv_percent_change")),
+        ("Pageview level", capitalize_first(F.col("pv_trend"))),
+        ("Minutes readers were engaged", F.col("total_engaged_minutes")),
+        ("Engaged minutes level", capitalize_first(F.col("engaged_minutes_trend"))),
+        ("Engaged time per session", F.col("avg_engagement_time")),
+    ]
 
 
 def render_html(kind: str) -> F.Column:
-    """HTML document of one summary row of ``kind`` (weekly or daily)."""
-    site = html_escape(capitalize_first(F.col("property_name")))
-    pct = F.when(
-        F.col("pv_percent_change").isNotNull(), F.format_string("%.1f%%", F.col("pv_percent_change"))
-    )
-    return F.concat(
-        F.lit('<!DOCTYPE html>\n<html lang="en">\n<head>\n<meta charset="utf-8">\n<title>'),
-        html_escape(F.col("subject")),
-        F.lit(f"</title>\n<style>{_STYLE}</style>\n</head>\n<body>\n<div class=\"card\">\n<h1>"),
-        F.lit(_HEADING[kind]),
-        site,
-        F.lit(f"</h1>\n<p><strong>{_PERIOD_LABEL[kind]}:</strong> "),
-        _text(F.col("report_date")),
-        F.lit("</p>\n<p><strong>Overall performance:</strong> page views were <strong>"),
-        html_escape(capitalize_first(F.coalesce(F.col("pv_trend"), F.lit("n/a")))),
-        F.lit(f"</strong> compared with {_COMPARED_WITH[kind]}.</p>\n<div class=\"metrics\">\n"),
-        _metric(_text(F.col("total_engaged_minutes")), "Engaged Minutes"),
-        _metric(_text(F.col("latest_pageviews")), "Page Views"),
-        _metric(_text(F.col("avg_engagement_time")), "Avg. Engagement Time"),
-        _metric(_text(pct), "Page View Change"),
-        F.lit("\n</div>\n<p>Engaged minutes trend: <strong>"),
-        html_escape(capitalize_first(F.coalesce(F.col("engaged_minutes_trend"), F.lit("n/a")))),
-        F.lit("</strong></p>\n</div>\n</body>\n</html>\n"),
-    )
+    """HTML document of one summary row of ``kind`` (weekly or daily): a captioned table of facts."""
+    lines = [
+        F.lit('<!DOCTYPE html>\n<html lang="en"><meta charset="utf-8">'),
+        F.concat(F.lit("<title>"), html_escape(F.col("subject")), F.lit("</title>")),
+        F.lit('<table border="1" cellpadding="6" style="border-collapse: collapse">'),
+        F.concat(F.lit("<caption>"), html_escape(capitalize_first(F.col("property_name"))), F.lit(", "), _shown(F.col("report_date")), F.lit("</caption>")),
+        *(
+            F.concat(F.lit(f'<tr><th scope="row" align="left">{measure}</th><td align="right">'), _shown(value), F.lit("</td></tr>"))
+            for measure, value in report_facts(kind)
+        ),
+        F.lit("</table>\n</html>\n"),
+    ]
+    return F.concat_ws("\n", *lines)
 
 
 def reports_from_summary(summary: DataFrame, kind: str) -> DataFrame:
@@ -161,11 +145,10 @@ def daily_report_run(
 
 def _run(spark, kind, summary, checks, subscriptions, out_dir) -> DataFrame:
     checks.write.mode("overwrite").parquet(f"{out_dir}/period_check")
-    reports = reports_from_summary(summary, kind).persist()
+    reports = stored(reports_from_summary(summary, kind), f"{kind}-reports")
     write_reports(reports, f"{out_dir}/reports")
     outbox = report_outbox(reports, subscriptions)
     outbox.write.mode("overwrite").parquet(f"{out_dir}/outbox")
-    reports.unpersist()
     return spark.read.parquet(f"{out_dir}/outbox").select(*OUTBOX_COLUMNS)
 
 
@@ -174,9 +157,9 @@ def _run(spark, kind, summary, checks, subscriptions, out_dir) -> DataFrame:
 def render_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     events = tables.read_client_events(spark, tables_dir)
     engagement = tables.read_engagement_events(spark, tables_dir)
-    reports = render_reports(
+    reports = stored(render_reports(
         weekly_summary(events, engagement, DEFAULT_WEEK_END), daily_summary(events, engagement, DEFAULT_REPORT_DAY)
-    )
+    ), "rendered-reports")
     out_dir = out_dir or scratch_location(spark, "reports")
     write_reports(reports, out_dir)
     return reports

@@ -1,7 +1,7 @@
--- Human events and ad revenue by arrival lag in UTC days (negative as -1, beyond 14 as 15), with the cumulative revenue share.
+-- Human events and ad revenue by arrival lag in UTC days, with the cumulative revenue share.
 WITH e AS (
     SELECT property_name, type, revenue,
-           CAST(CASE WHEN lag < 0 THEN -1 WHEN lag > 14 THEN 15 ELSE lag END AS INTEGER) AS lag_days
+           CAST(lag AS INTEGER) AS lag_days
     FROM (
         SELECT *, CAST(timezone('UTC', received_at) AS DATE) - CAST(timezone('UTC', "timestamp") AS DATE) AS lag
         FROM client_events

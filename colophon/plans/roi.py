@@ -60,9 +60,12 @@ def finish_roi(rows: DataFrame, rates: DataFrame, sort: bool = True, keep=()) ->
         "pageviews_per_visit", safe_ratio(F.col("total_pageviews"), F.col("total_sessions"))
     )
     out = out.select(*schemas.CONTENT_ROI_COLUMNS, *keep)
-    if sort:
-        out = out.orderBy(F.col("dt_event").desc(), F.col("property_name"), F.col("wp_post_id"))
-    return out
+    return sort_roi(out) if sort else out
+
+
+def sort_roi(rows: DataFrame) -> DataFrame:
+    """Latest day first, then by site and article."""
+    return rows.orderBy(F.col("dt_event").desc(), F.col("property_name"), F.col("wp_post_id"))
 
 
 def dictionary_for_roi(metadata: DataFrame, excluded=EXCLUDED_POST_TYPES, keep_unmatched: bool = False) -> DataFrame:

@@ -38,6 +38,10 @@ from colophon.settings import (
 from colophon.sources import tables
 
 
+#: Tasks that share the events of one article when they meet the dictionary.
+JOIN_PARTS = 16
+
+
 def human_events(events: DataFrame, sites=KNOWN_SITES) -> DataFrame:
     return events.where(is_human() & site_in(sites))
 
@@ -173,10 +177,16 @@ def cross_source_reconciliation(
 
 
 def post_first_seen(events: DataFrame, metadata: DataFrame) -> DataFrame:
-    """First human event of each dictionary article against its publication time."""
-    ev = events.where(is_human()).select("property_name", "wp_post_id", "timestamp")
-    meta = metadata.select("property_name", "wp_post_id", "published_at")
-    joined = ev.join(meta, POST_KEY, "inner")
+    """First human event of each dictionary article against its publication time.
+
+    Every article's events are spread over ``JOIN_PARTS`` parts, each with its own copy of the
+    (narrow) dictionary row, so a hot article is joined by several tasks; their results are combined.
+    """
+    part = F.pmod(F.xxhash64("timestamp", "user_id"), F.lit(JOIN_PARTS)).cast("int")
+    ev = events.where(is_human()).select("property_name", "wp_post_id", "timestamp", part.alias("part"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))).alias("part")
+    meta = metadata.select("property_name", "wp_post_id", "published_at", parts)
+    joined = ev.join(meta, [*POST_KEY, "part"], "inner")
     agg = joined.groupBy("property_name", "wp_post_id", "published_at").agg(
         F.min("timestamp").alias("first_event_at"),
         F.count_if(F.col("timestamp") < F.col("published_at")).alias("events_before_publish"),
@@ -306,13 +316,12 @@ def approx_top_posts(events: DataFrame, sites=KNOWN_SITES, min_share: float = 0.
 
     Counting per (site, article) combines map-side, so a hot article costs one
     row per task in the shuffle; the counts are exact, which meets any error
-    bound.  Site totals are one row per site.
+    bound.  Site totals are summed from the article counts, so the events are read once.
     """
     df = human_events(events, sites).where(M.is_page_impression() & (F.col("wp_post_id") != F.lit(0)))
     counts = df.groupBy("property_name", "wp_post_id").agg(F.count(F.lit(1)).alias("page_views_approx"))
-    totals = df.groupBy("property_name").agg(F.count(F.lit(1)).alias("site_page_views"))
-    # One row per listed site: a size bound known before the query runs.
-    out = counts.join(F.broadcast(totals), "property_name", "inner")
+    site = Window.partitionBy("property_name")
+    out = counts.withColumn("site_page_views", F.sum("page_views_approx").over(site))
     out = out.where(F.col("page_views_approx") >= F.col("site_page_views") * F.lit(min_share))
     return out.select(
         "property_name", "wp_post_id", "page_views_approx",
@@ -398,23 +407,21 @@ def page_rpm_daily(events: DataFrame, sites=KNOWN_SITES) -> DataFrame:
     return agg.select("property_name", "day", "page_views", "ad_revenue", rpm.alias("page_rpm"))
 
 
-def revenue_arrival_lag(events: DataFrame, sites=KNOWN_SITES, max_lag_days: int = 14) -> DataFrame:
+def revenue_arrival_lag(events: DataFrame, sites=KNOWN_SITES) -> DataFrame:
     """Events and ad revenue by how many UTC days after the event date they arrived.
 
-    ``lag_days`` is the UTC date of ``received_at`` minus that of ``timestamp``;
-    lags beyond ``max_lag_days`` are grouped at ``max_lag_days + 1`` and clock-ahead
-    rows (negative lags) at -1.  ``revenue_share_by_lag`` is the cumulative share
+    ``lag_days`` is the UTC date of ``received_at`` minus that of ``timestamp``,
+    negative where the client's clock was days ahead.  ``revenue_share_by_lag`` is the cumulative share
     of the site's revenue that had arrived by that lag: the evidence for how
     many trailing days a daily recomputation must cover.
     """
     lag = F.datediff(utc_date(F.col("received_at")), utc_date(F.col("timestamp")))
-    bucket = F.when(lag < 0, F.lit(-1)).when(lag > max_lag_days, F.lit(max_lag_days + 1)).otherwise(lag)
-    df = human_events(events, sites).select("property_name", "type", "revenue", bucket.cast("int").alias("lag_days"))
+    df = human_events(events, sites).select("property_name", "type", "revenue", lag.alias("lag_days"))
     agg = df.groupBy("property_name", "lag_days").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(F.when(F.col("type").isin(list(M.AD_REVENUE_TYPES)), F.col("revenue").cast(M.REVENUE_DECIMAL))).alias("_rev"),
     )
-    # One row per site and lag bucket (at most max_lag_days + 3 per site), so this window is small.
+    # One row per site and lag day, so this window is bounded by the calendar.
     w = Window.partitionBy("property_name").orderBy("lag_days").rowsBetween(Window.unboundedPreceding, 0)
     total = Window.partitionBy("property_name")
     rev = F.coalesce(F.col("_rev"), F.lit(0).cast(M.REVENUE_DECIMAL))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session zone (all stored times are UTC
 # instants), adaptive execution with partition coalescing and skew-join
@@ -21,6 +21,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state on disk instead of in the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Sketch aggregates with many groups per task keep hashing instead of sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "10000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -55,6 +59,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and return it read back, for results that are used repeatedly."""
+    path = scratch_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,6 +1,6 @@
 """Headed CSV that reads back to the same rows.
 
-Fields with commas, quotes or newlines are quoted and inner quotes doubled;
+All fields are quoted, so outer spaces survive any reader, and inner quotes doubled;
 NULL and '' are both written as an empty field (and read back as NULL);
 leading and trailing spaces are kept; timestamps are ISO text in UTC; text is
 UTF-8.  Spark writes a folder of part files, one per task, so the export
@@ -18,6 +18,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
+    "quoteAll": "true",
     "escape": '"',
     "nullValue": "",
     "emptyValue": "",

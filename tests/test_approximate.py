@@ -64,3 +64,14 @@ def test_preview_rows_come_from_the_table(spark):
     preview = exploration.preview_events(events)
     assert preview.count() == 100
     assert preview.exceptAll(events).count() == 0
+
+
+def test_event_sample_does_not_depend_on_how_files_are_split(spark):
+    events = lambda: tables.read_client_events(spark, tables_dir("sf0.01"))
+    ids = lambda: sorted(r.event_id for r in exploration.stratified_event_sample(events(), 0.01, seed=7).select("event_id").collect())
+    whole = ids()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert ids() == whole and whole
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -1,5 +1,6 @@
 import datetime as dt
 
+from colophon import schemas
 from colophon.plans import engagement, trends
 from tests.builders import event, events_df, hit, hits_df, ts
 
@@ -103,3 +104,19 @@ def test_weekly_summary_can_label_engaged_minutes_from_history(spark):
         hit("user_engagement", [("ga_session_id", 1), ("engagement_time_msec", 60000)], shard="20270101"),
     ])
     assert trends.weekly_summary(events, lower, dt.date(2027, 1, 3), engaged_minutes_trend="baseline").first()["engaged_minutes_trend"] == "low"
+
+
+def _made_up_hits(spark, dates):
+    # Made-up hits that differ in their shard date only.
+    rows = [(d, i, "page_view", [], "1.2", "site_a", ("desktop", None, None)) for i, d in enumerate(dates)]
+    return spark.createDataFrame(rows, schemas.ENGAGEMENT_EVENTS)
+
+
+def test_shard_landing_quarantines_every_malformed_date_and_keeps_runs_apart(spark, out_dir):
+    hits = _made_up_hits(spark, ["20261228", "20261229", "2026-12-30", "bad", "", "20261341", None])
+    first = engagement.ingest_engagement_shards(spark, hits, out_dir, "20261228", "20261228")
+    second = engagement.ingest_engagement_shards(spark, hits, out_dir, "20261229", "20261229")
+    assert [r.event_date for r in first.collect()] == ["20261228"]
+    assert [r.event_date for r in second.collect()] == ["20261229"]
+    for run in ("20261228-20261228", "20261229-20261229"):
+        assert spark.read.parquet(f"{out_dir}/quarantine/{run}").count() == 5

@@ -82,3 +82,11 @@ def test_quality_report_rows(spark):
     assert rows[("not_empty", "")]["passed"] and rows[("freshness", "")]["observed"] == "2027-01-04"
     assert rows[("rows_per_site", "site_a")]["passed"] and not rows[("rows_per_site", "site_b")]["passed"]
     assert rows[("columns", "total_revenue")]["observed"] == "present"
+
+
+def test_outer_spaces_are_quoted_in_the_written_text(spark, out_dir):
+    df = spark.createDataFrame([(" a ", None), ("b", "")], "x string, y string")
+    write_csv(df.coalesce(1), f"{out_dir}/spaces")
+    lines = [r.value for r in spark.read.text(f"{out_dir}/spaces").collect()]
+    assert '" a ",""' in lines
+    assert {tuple(r) for r in read_csv_text(spark, f"{out_dir}/spaces", df.columns).collect()} == {(" a ", None), ("b", None)}

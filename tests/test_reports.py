@@ -71,3 +71,9 @@ def test_weekly_run_writes_checks_reports_and_outbox(spark, out_dir):
     checks = spark.read.parquet(f"{out_dir}/period_check")
     assert checks.count() == 8
     assert all("December 28 - January 03, 2027" in r["subject"] for r in outbox.collect())
+
+
+def test_daily_run_reports_yesterday(spark, out_dir):
+    outbox = reports.daily_report_run_job(spark, tables_dir("sf0.01"), out_dir=out_dir)
+    assert outbox.where(F.col("report_kind") != "daily").count() == 0
+    assert spark.read.parquet(f"{out_dir}/period_check").count() == 8
