@@ -156,7 +156,8 @@ def find_repeated_spans(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, pieces)
 
     pieces = pa.schema([("gram", pa.int64()), ("key", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("asked", pa.bool_()), ("bytes", pa.binary())])
-    texts = docs.join(sized(wanted), "key").dropDuplicates(["key"]).select("key", "text", "wanted")
+    # Only the keys may be broadcast: the stretches of a document can be many.
+    texts = docs.join(sized(wanted.select("key")), "key", "left_semi").join(wanted, "key").dropDuplicates(["key"]).select("key", "text", "wanted")
     contexts = stored(texts.mapInArrow(fetch, "gram long, key long, first int, last int, asked boolean, bytes binary"), "stretch-texts")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -214,5 +215,5 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 counts = [pa.array(x, pa.int64()) for x in (sizes, removed, n_spans)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *counts, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = rows.join(sized(spans), F.col("key") == F.col("k"), "left").select("doc_id", "text", "spans")
+    joined = rows.join(spans, F.col("key") == F.col("k"), "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(drop, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
