@@ -138,7 +138,7 @@ def find_repeated_spans(docs: DataFrame) -> DataFrame:
     cut_texts = stored(docs.mapInArrow(cut, "key long, gram array<long>, whole array<long>, first array<int>, last array<int>"), "text-stretches")
     repeated = cut_texts.select(F.explode("gram").alias("gram")).groupBy("gram").count().where("count > 1").select("gram")
     every = cut_texts.select("key", F.inline(F.arrays_zip("gram", "whole", "first", "last")))
-    shared = stored(every.join(sized(stored(repeated, "repeated-grams")), "gram"), "shared-stretches")
+    shared = stored(every.join(stored(repeated, "repeated-grams"), "gram"), "shared-stretches")
 
     # Equal stretches are repeated as a whole; one of them stands for all in the comparison with others.
     place = F.struct("key", "first", "last")
