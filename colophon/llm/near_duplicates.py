@@ -16,7 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from colophon.llm.components import connected_components
+from colophon.llm.components import connected_components, extend_components
 from colophon.llm.frames import sized, stored
 from colophon.llm.words import hash_words, mix
 
@@ -152,10 +152,10 @@ def verified_pairs(pairs: DataFrame, texts: DataFrame, size: int, similarity: fl
     return pairs.join(side("b", "text_b"), "b").join(side("a", "text_a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def open_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+def open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of all buckets that hold several components, with ``component``, the bucket's ``size``,
     and ``asked``: whether the member is outside the bucket's largest component."""
-    roots = connected_components(links).select(F.col("id").alias("rep"), "component")
+    roots = components.select(F.col("id").alias("rep"), "component")
     grouped = members.join(roots, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     parts = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     sizes = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.sum("n").alias("size"), F.max_by("component", F.struct("n", "component")).alias("main"))
@@ -238,26 +238,26 @@ def find_near_duplicates(
     texts = stored(rows.join(sized(reps), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        likely = stored(likely_pairs(pairs, own_sketches, similarity, miss), "likely-pairs")
+        likely = likely_pairs(pairs, own_sketches, similarity, miss)
         return stored(verified_pairs(likely, texts, shingle_words, similarity), "near-duplicate-links")
 
     # First the smallest partner of each document, then one member of each bucket: this connects most groups.
-    links = confirm(met.groupBy("rep").agg(F.min("low").alias("a")).where("a < rep").select("a", F.col("rep").alias("b")))
-    grouped = open_buckets(met, links)
+    done = connected_components(confirm(met.groupBy("rep").agg(F.min("low").alias("a")).where("a < rep").select("a", F.col("rep").alias("b"))))
+    grouped = open_buckets(met, done)
     lead = grouped.groupBy("bucket").agg(F.min_by(F.struct("rep", "component"), F.xxhash64("rep")).alias("lead"))
     others = grouped.join(lead, "bucket").where(F.col("lead.component") != F.col("component"))
-    links = links.union(confirm(others.select(F.least("rep", "lead.rep").alias("a"), F.greatest("rep", "lead.rep").alias("b")).distinct()))
+    led = others.select(F.least("rep", "lead.rep").alias("a"), F.greatest("rep", "lead.rep").alias("b")).distinct()
+    done = extend_components(done, confirm(led))
 
     # Then all that share a bucket but no component: small buckets by pairs, large ones in blocks.
-    grouped = open_buckets(met, links)
+    grouped = open_buckets(met, done)
     small = grouped.where(F.col("size") <= SMALL_BUCKET)
     other = small.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("rep", "n_shingles", "component")))
     close = 100 * F.least("n_shingles", "n_shingles_b") >= round(100 * similarity) * F.greatest("n_shingles", "n_shingles_b")
     pairs = small.join(other, "bucket").where((F.col("component") < F.col("component_b")) & close)
     pairs = pairs.select(F.least("rep", "rep_b").alias("a"), F.greatest("rep", "rep_b").alias("b")).distinct()
     large = grouped.where(F.col("size") > SMALL_BUCKET)
-    links = links.union(confirm(pairs)).union(stored(links_in_blocks(large, places, texts, shingle_words, similarity, miss), "block-links"))
-    done = connected_components(links)
+    done = extend_components(done, confirm(pairs).union(links_in_blocks(large, places, texts, shingle_words, similarity, miss)))
 
     found = classes.join(done, F.col("rep") == F.col("id"), "left").select(
         F.col("set_hash").alias("h"), F.col("n_shingles").alias("n"), F.coalesce("component", "rep").alias("class_component")
