@@ -49,10 +49,14 @@ def percent_change(current: Column, baseline_sum: Column, baseline_count: Column
 
 
 def percent_change_decimal(current: Column, baseline_sum: Column, baseline_count: Column) -> Column:
-    """``percent_change`` for decimal amounts such as revenue (12 fractional digits kept)."""
-    cur = current.cast("decimal(30,12)")
-    numerator = (cur * baseline_count - baseline_sum.cast("decimal(30,12)")) * F.lit(100)
-    ratio = F.try_divide(numerator, baseline_sum.cast("decimal(30,12)"))
+    """``percent_change`` for decimal amounts such as revenue (12 fractional digits kept).
+
+    Division keeps 12 digits only if its operands leave room for them in Spark's 38: hence the
+    narrow types, which hold amounts below ten billion.
+    """
+    amount = lambda value: value.cast("decimal(22,12)")
+    numerator = (amount(current) * baseline_count.cast("decimal(5,0)") - amount(baseline_sum)) * F.lit(100)
+    ratio = F.try_divide(numerator.cast("decimal(26,12)"), amount(baseline_sum))
     return F.when(baseline_sum == 0, F.lit(0).cast("decimal(38,12)")).otherwise(ratio)
 
 

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from colophon.functions.calendar import last_complete_week, local_date, local_hour, utc_date, week_label, week_start
-from colophon.functions.numbers import format_duration, percent_change, round_half_even, trend_label
+from colophon.functions.numbers import format_duration, percent_change, percent_change_decimal, round_half_even, trend_label
 from colophon.functions.params import event_param
 from colophon.functions.text import capitalize_first, html_escape
 from colophon.functions.urls import clean_url, url_category
@@ -105,3 +105,11 @@ def test_event_param_absent_repeated_and_other_repeats(spark):
         repeated.select(event_param(F.col("event_params"), "ga_session_id")).collect()
     first = repeated.select(event_param(F.col("event_params"), "ga_session_id", on_repeat="first")).first()[0]
     assert first == 7
+
+
+def test_decimal_change_keeps_twelve_digits(spark):
+    """A revenue a hair above the threshold counts as high."""
+    amounts = spark.createDataFrame([("11.000000001", "20"), ("11", "20"), ("5", "0")], "now string, total string")
+    change = percent_change_decimal(F.col("now").cast("decimal(20,9)"), F.col("total").cast("decimal(20,9)"), F.lit(2))
+    got = amounts.select(change.cast("string").alias("c"), trend_label(change).alias("label")).collect()
+    assert [tuple(r) for r in got] == [("10.000000010000", "high"), ("10.000000000000", "normal"), ("0.000000000000", "normal")]

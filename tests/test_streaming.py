@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from colophon.plans import engagement, ingest, roi, traffic
 from colophon.sources import tables
 from colophon.streaming import jobs as streaming
+from tests.builders import event, events_df, ts
 from tests.conftest import tables_dir
 
 
@@ -76,3 +77,18 @@ def test_hourly_watermarked_counts_closed_hours(spark, out_dir):
     keys = out.select("property_name", "hour_start")
     assert keys.distinct().count() == keys.count()
     assert os.path.isdir(f"{out_dir}/ck")
+
+
+def test_hourly_watermarked_drops_only_events_behind_the_watermark(spark, out_dir):
+    """Made-up events, one file per micro-batch; the second batch holds one event ten hours late."""
+    batches = [
+        [event(event_id=1, timestamp=ts(2027, 1, 3, 10, 5)), event(event_id=2, timestamp=ts(2027, 1, 3, 20))],
+        [event(event_id=3, timestamp=ts(2027, 1, 3, 10, 30)), event(event_id=4, timestamp=ts(2027, 1, 3, 19))],
+        [event(event_id=5, timestamp=ts(2027, 1, 4, 12))],
+    ]
+    for i, rows in enumerate(batches):
+        events_df(spark, rows).coalesce(1).write.parquet(f"{out_dir}/src/part{i}")
+        source = f"{out_dir}/src/part*"
+        out = streaming.stream_hourly_traffic_watermarked(spark, source, f"{out_dir}/hourly", f"{out_dir}/ck")
+    found = {r.hour: r.page_views for r in out.select(F.date_format("hour_start", "dd HH").alias("hour"), "page_views").collect()}
+    assert found == {"03 10": 1, "03 19": 1, "03 20": 1}
