@@ -113,7 +113,7 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_hash long, signature binary, bands array<long>")
 
 
-def likely_pairs(pairs: DataFrame, sketches: DataFrame, similarity: float, miss: float) -> DataFrame:
+def likely_pairs(pairs: DataFrame, classes: DataFrame, similarity: float, miss: float) -> DataFrame:
     """The pairs (``a``, ``b``) that the sequential comparison of their signatures doesn't give up."""
     least = least_matches(similarity, miss)
 
@@ -128,7 +128,7 @@ def likely_pairs(pairs: DataFrame, sketches: DataFrame, similarity: float, miss:
                 alive, matches = alive[stays], matches[stays]
             yield batch.select([0, 1]).take(pa.array(alive))
 
-    side = lambda id_name, name: sketches.select(F.col("doc_id").alias(id_name), F.col("signature").alias(name))
+    side = lambda id_name, name: classes.select(F.col("rep").alias(id_name), F.col("signature").alias(name))
     return pairs.join(side("a", "sig_a"), "a").join(side("b", "sig_b"), "b").select("a", "b", "sig_a", "sig_b").mapInArrow(run, "a long, b long")
 
 
@@ -164,7 +164,7 @@ def open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     return stored(still_open.select("bucket", "rep", "n_shingles", "component", "size", asked.alias("asked")), "open-buckets")
 
 
-def links_in_blocks(members: DataFrame, sketches: DataFrame, texts: DataFrame, size: int, similarity: float, miss: float) -> DataFrame:
+def links_in_blocks(members: DataFrame, classes: DataFrame, texts: DataFrame, size: int, similarity: float, miss: float) -> DataFrame:
     """Links between components inside large buckets, found without a row for each pair.
 
     Every member outside the largest component is compared with all members, block by block.  A pair that
@@ -206,7 +206,7 @@ def links_in_blocks(members: DataFrame, sketches: DataFrame, texts: DataFrame, s
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
     asking = rows.where("asked").select("*", F.lit(True).alias("asks"), block("asked_blocks").alias("x"), every("blocks").alias("y"))
     all_rows = rows.select("*", F.lit(False).alias("asks"), every("asked_blocks").alias("x"), block("blocks").alias("y"))
-    full = texts.select(F.col("doc_id").alias("rep"), "text").join(sketches.select("rep", "signature", "bands"), "rep")
+    full = texts.select(F.col("doc_id").alias("rep"), "text").join(classes.select("rep", "signature", "bands"), "rep")
     units = asking.union(all_rows).join(full, "rep").drop("size", "asked_blocks", "blocks")
     return units.groupBy("bucket", "x", "y").applyInArrow(compare, "a long, b long")
 
@@ -228,26 +228,20 @@ def find_near_duplicates(
 
     # Equal sets are one class, compared once; its smallest id stands for all.
     has_set = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = stored(has_set.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("rep")), "set-classes")
-    places = has_set.select("set_hash", "n_shingles", F.col("doc_id").alias("rep"), "signature", "bands").join(classes, ["set_hash", "n_shingles", "rep"])
-    buckets = places.select("rep", "n_shingles", F.explode("bands").alias("bucket"))
+    of_class = (F.first(c).alias(c) for c in ("signature", "bands"))
+    classes = stored(has_set.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("rep"), *of_class), "set-classes")
+    buckets = classes.select("rep", "n_shingles", F.explode("bands").alias("bucket"))
     shared = stored(buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("rep").alias("low")).where("n > 1").drop("n"), "shared-buckets")
-    met = stored(buckets.join(sized(shared), "bucket").distinct(), "bucket-members")
-    reps = stored(met.select(F.col("rep").alias("doc_id")).distinct(), "candidate-ids")
-    own_sketches = stored(has_set.join(sized(reps), "doc_id").select("doc_id", "signature").dropDuplicates(["doc_id"]), "candidate-sketches")
-    texts = stored(rows.join(sized(reps), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
+    met = stored(buckets.join(sized(shared), "bucket"), "bucket-members")
+    reps = met.select(F.col("rep").alias("doc_id")).distinct()
+    texts = stored(rows.join(sized(reps), "doc_id").distinct(), "candidate-texts")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        likely = likely_pairs(pairs, own_sketches, similarity, miss)
-        return stored(verified_pairs(likely, texts, shingle_words, similarity), "near-duplicate-links")
+        return verified_pairs(likely_pairs(pairs, classes, similarity, miss), texts, shingle_words, similarity)
 
-    # First the smallest partner of each document, then one member of each bucket: this connects most groups.
-    done = connected_components(confirm(met.groupBy("rep").agg(F.min("low").alias("a")).where("a < rep").select("a", F.col("rep").alias("b"))))
-    grouped = open_buckets(met, done)
-    lead = grouped.groupBy("bucket").agg(F.min_by(F.struct("rep", "component"), F.xxhash64("rep")).alias("lead"))
-    others = grouped.join(lead, "bucket").where(F.col("lead.component") != F.col("component"))
-    led = others.select(F.least("rep", "lead.rep").alias("a"), F.greatest("rep", "lead.rep").alias("b")).distinct()
-    done = extend_components(done, confirm(led))
+    # First each document with the smallest one of each of its buckets: this connects most groups.
+    first = met.where("low < rep").select(F.col("low").alias("a"), F.col("rep").alias("b")).distinct()
+    done = connected_components(confirm(first))
 
     # Then all that share a bucket but no component: small buckets by pairs, large ones in blocks.
     grouped = open_buckets(met, done)
@@ -256,8 +250,9 @@ def find_near_duplicates(
     close = 100 * F.least("n_shingles", "n_shingles_b") >= round(100 * similarity) * F.greatest("n_shingles", "n_shingles_b")
     pairs = small.join(other, "bucket").where((F.col("component") < F.col("component_b")) & close)
     pairs = pairs.select(F.least("rep", "rep_b").alias("a"), F.greatest("rep", "rep_b").alias("b")).distinct()
+    pairs = pairs.join(first, ["a", "b"], "left_anti")
     large = grouped.where(F.col("size") > SMALL_BUCKET)
-    done = extend_components(done, confirm(pairs).union(links_in_blocks(large, places, texts, shingle_words, similarity, miss)))
+    done = extend_components(done, confirm(pairs).union(links_in_blocks(large, classes, texts, shingle_words, similarity, miss)))
 
     found = classes.join(done, F.col("rep") == F.col("id"), "left").select(
         F.col("set_hash").alias("h"), F.col("n_shingles").alias("n"), F.coalesce("component", "rep").alias("class_component")
