@@ -52,6 +52,14 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     test_near_duplicates_equal_brute_force(spark)
 
 
+def test_every_text_of_a_repeated_id_is_linked(spark):
+    rng = random.Random(8)
+    one, two = (_words(rng, "abcdefgh", 200) for _ in range(2))
+    rows = [(5, one), (5, two), (5, two), (8, one + " end"), (9, two + " end"), (None, one), (10, "alone")]
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found.collect()) == [(0, 0), (5, 5), (5, 5), (5, 5), (8, 5), (9, 5), (10, 10)]
+
+
 def test_repeated_bytes_equal_brute_force(spark):
     rng = random.Random(2)
     base = _words(rng, "abcdé", 200)
