@@ -20,7 +20,7 @@ from colophon.llm.components import connected_components, extend_components
 from colophon.llm.frames import sized, stored
 from colophon.llm.words import hash_words, mix
 
-#: A pair at similarity 0.8 shares no band with a probability of 1 in 3,000, at 0.85 of 1 in 200,000.
+#: A pair at similarity 0.8 shares no band with a probability of 1 in 1,900, at 0.85 of 1 in 240,000.
 BANDS, BAND_ROWS = 32, 7
 HASHES = BANDS * BAND_ROWS
 #: Signature positions that are compared before a pair may be given up, again and again.
