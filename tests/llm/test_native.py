@@ -1,6 +1,7 @@
 """Operators in Spark expressions against plain Python, on small made-up texts."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -53,7 +54,29 @@ def test_repeated_passages_stay_once(spark):
     got = {r.doc_id: r for r in line_chunks.remove_repeated_chunks(_docs(spark, texts)).collect()}
     assert [got[i].text for i in (0, 2, 4, 5, 6)] == [texts[i] for i in (0, 2, 4, 5, 6)]
     assert got[3].text == "e\nf" and got[3].n_removed == 1
-    assert got[1].n_removed >= 15 and got[1].text.startswith("other b\nb again") and got[1].text.endswith("end b")
+    assert got[1].n_removed == 30 and got[1].text == "other b\nb again\nend b"
+
+
+def test_passages_go_from_their_first_line_to_their_last(spark):
+    rng, texts = random.Random(6), []
+    new = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(9)) + " word" * rng.choice((0, 2, 9, 30)) for _ in range(n)]
+    for _ in range(12):
+        passage = [*new(12), "", *new(3)]
+        texts += [[*new(rng.randrange(4)), *passage, *new(rng.randrange(4))] for _ in range(3)]
+        texts.append([*new(2), *passage[4:], *new(2)])
+    got = {r.doc_id: r for r in line_chunks.remove_repeated_chunks(_docs(spark, ["\n".join(t) for t in texts])).collect()}
+    seen = set()
+    for i, lines in enumerate(texts):
+        left = [x for x in lines if x not in seen or not x]
+        assert [x for x in got[i].text.split("\n") if x] == [x for x in left if x]
+        assert got[i].n_lines == len(lines) and got[i].n_removed == len(lines) - len(got[i].text.split("\n")) * (got[i].text != "")
+        seen |= set(lines)
+
+
+def test_a_passage_repeated_in_one_text_stays_once(spark):
+    line = "ten words " * 5
+    (got,) = line_chunks.remove_repeated_chunks(_docs(spark, ["\n".join([line] * 40)]), border_every=10**9).collect()
+    assert got.text == "\n".join([line] * 6) and got.n_removed == 34
 
 
 def test_phrases_found_word_for_word(spark):
