@@ -125,13 +125,14 @@ def remove_repeated_chunks(
     or more, or a chunk of several lines.  The occurrence in the smallest document id, and there the
     first, stays; null ids come first.  Exact copies of a document lose all such passages and may end up
     empty; a null text stays null and has no lines.  Rows that share an id and a text are copies of one
-    row: all of them keep what the first keeps.  An empty table gives no rows.  Other columns are left out, or with
+    row: all of them keep what the first keeps.  Rows that share an id or have none, but differ in text,
+    are documents of their own.  An empty table gives no rows.  Other columns are left out, or with
     ``keep_columns`` put into a struct ``other``.
     """
     own = [F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")]
     others = [c for c in docs.columns if c not in (id_col, text_col)] if keep_columns else []
     rows = docs.select(*own, *([F.struct(*(F.col(f"`{c}`") for c in others)).alias("other")] if others else []))
-    rows = rows.withColumn("row", F.xxhash64("doc_id"))
+    rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
     found = passages(F.col("text"), border_every, passage_chars, passage_words)
     drops = stored(repeated_lines(rows, stored(rows.select("doc_id", "row", F.inline(found)), "passages")), "dropped-lines")
     drops = drops.select(F.col("doc_id").alias("drop_id"), F.col("row").alias("drop_row"), "drops")

@@ -79,6 +79,15 @@ def test_a_passage_repeated_in_one_text_stays_once(spark):
     assert got.text == "\n".join([line] * 6) and got.n_removed == 34
 
 
+def test_texts_that_share_an_id_or_have_none_lose_only_their_own_repeats(spark):
+    one, two = "a line that stands twice " * 10, "a line that stands once " * 10
+    texts = [one, f"start\n{one}", f"begin\n{two}"]
+    for doc_id in (None, 5):
+        docs = spark.createDataFrame([(doc_id, t) for t in texts], "doc_id long, text string")
+        left = [r.text for r in line_chunks.remove_repeated_chunks(docs).collect()]
+        assert texts[2] in left and sum(one in t for t in left) == 1
+
+
 def test_phrases_found_word_for_word(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     texts = [f"so {item.upper()}, yes", "alpha beta gamma delta epsilon zeta eta theta iota", f"{item} {item}", None, "", "tiny item", "mu lambda alpha"]
