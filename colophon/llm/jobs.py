@@ -11,13 +11,14 @@ from colophon.llm import (
     language_id as languages,
     language_model,
     line_chunks,
+    merkle,
     near_duplicates as near_duplicate_groups,
     phrase_index,
     quality,
     repeated_bytes as byte_dedup,
     token_records as records,
 )
-from colophon.llm.frames import read_table
+from colophon.llm.frames import ascii_lower, read_table
 from colophon.session import scratch_location
 
 
@@ -80,3 +81,18 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 200-byte strings that occur elsewhere, as counts and a digest."""
     kept = byte_dedup.remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def merkle_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A proof for every document, checked against the root; a third of the texts is offered in lower case,
+    which only texts without capital letters pass."""
+    documents = read_table(spark, tables_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle.record_hash(*fields, F.col("text"))
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    offered = F.when(tampered, merkle.record_hash(*fields, ascii_lower(F.col("text")))).otherwise(leaf)
+    proofs = merkle.prove(merkle.build_manifest(documents, leaf, offered=offered))
+    beside = F.concat_ws("", F.transform("proof", lambda step: F.concat(step["before"], step["after"])))
+    folded = merkle.fold(F.col("offered"), F.col("proof"))
+    found = proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
