@@ -13,6 +13,7 @@ from colophon.llm import (
     line_chunks,
     merkle,
     near_duplicates as near_duplicate_groups,
+    parity_join,
     phrase_index,
     quality,
     repeated_bytes as byte_dedup,
@@ -96,3 +97,8 @@ def merkle_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     folded = merkle.fold(F.col("offered"), F.col("proof"))
     found = proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), folded.alias("folded_root"))
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their five-word runs, with no link missed."""
+    return parity_join.join_similar(read_table(spark, tables_dir, "documents"))
