@@ -17,9 +17,10 @@ from colophon.llm import (
     phrase_index,
     quality,
     repeated_bytes as byte_dedup,
+    token_alignment,
     token_records as records,
 )
-from colophon.llm.frames import ascii_lower, read_table
+from colophon.llm.frames import ascii_lower, read_table, stored
 from colophon.session import scratch_location
 
 
@@ -102,3 +103,12 @@ def merkle_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their five-word runs, with no link missed."""
     return parity_join.join_similar(read_table(spark, tables_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align two tokenizers on every document, and weigh each document's links by how many documents have them."""
+    byte_level, pieces = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.align_documents(read_table(spark, tables_dir, "documents"), byte_level, pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"), "pairs")
+    return token_alignment.with_corpus_counts(stored(aligned, "aligned"))
