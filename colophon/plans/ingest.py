@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from colophon import schemas
 from colophon.functions.calendar import utc_date
-from colophon.operators.merge import apply_change_feed
+from colophon.operators.merge import apply_change_feed, validity_periods
 from colophon.session import scratch_location
 from colophon.settings import EVENT_TYPES, KNOWN_SITES
 from colophon.sources import tables
@@ -77,6 +77,14 @@ def write_merged_post_metadata(spark: SparkSession, snapshot: DataFrame, updates
     return spark.read.schema(schemas.POST_METADATA).parquet(target)
 
 
+def post_metadata_history(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of each article's metadata with the time it was in force.
+
+    Its current rows are those of ``merge_post_metadata``.
+    """
+    return validity_periods(snapshot, updates, ["property_name", "wp_post_id"], POST_VALUE_COLUMNS)
+
+
 # Jobs over a table folder ------------------------------------------------------
 
 def ingest_client_events_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,3 +97,7 @@ def merge_post_metadata_job(spark: SparkSession, tables_dir: str, target: str |
     return write_merged_post_metadata(
         spark, tables.read_post_metadata(spark, tables_dir), tables.read_post_updates(spark, tables_dir), target
     )
+
+
+def post_metadata_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return post_metadata_history(tables.read_post_metadata(spark, tables_dir), tables.read_post_updates(spark, tables_dir))

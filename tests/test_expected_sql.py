@@ -12,9 +12,11 @@ from colophon.plans import (
     exports,
     history,
     ingest,
+    publishing,
     quality,
     expected_sql,
     expected_sql_names,
+    readership,
     roi,
     traffic,
     trends,
@@ -80,10 +82,15 @@ JOBS = {
     "freshness_by_site": quality.freshness_by_site_job,
     "ingest_client_events": ingest.ingest_client_events_job,
     "merge_post_metadata": ingest.merge_post_metadata_job,
+    "post_metadata_history": ingest.post_metadata_history_job,
+    "related_posts": readership.related_posts_job,
+    "campaign_revenue": readership.campaign_revenue_job,
+    "nightly_roi_run": publishing.nightly_roi_run_job,
+    "roi_restatements": publishing.roi_restatements_job,
     "stream_ingest_events": streaming.stream_ingest_events_job,
 }
 
-ORDERED = {"content_roi", "content_roi_keep_unmatched", "daily_traffic", "publish_roi_snapshot"}
+ORDERED = {"content_roi", "content_roi_keep_unmatched", "daily_traffic", "publish_roi_snapshot", "nightly_roi_run"}
 
 
 def test_every_expected_sql_has_a_job():
