@@ -94,6 +94,7 @@ SUBSCRIPTIONS = T.StructType([
 
 TABLES = {
     "client_events": CLIENT_EVENTS,
+    "audit_events": CLIENT_EVENTS,
     "engagement_events": ENGAGEMENT_EVENTS,
     "post_metadata": POST_METADATA,
     "post_updates": POST_UPDATES,

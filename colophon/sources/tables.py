@@ -36,6 +36,11 @@ def read_client_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "client_events")
 
 
+def read_audit_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events of the visitors whose bot flags an audit has set, in the columns of ``client_events``."""
+    return read_table(spark, tables_dir, "audit_events")
+
+
 def read_post_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "post_metadata")
 

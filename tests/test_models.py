@@ -28,18 +28,24 @@ def _made_up_traffic(spark, visitors=400, seed=3):
 
 
 def test_bot_classifier_separates_held_out_visitors(spark):
-    events = _made_up_traffic(spark)
-    features = bots.visitor_features(events)
-    train, test = bots.holdout(features.where(F.col("label").isNotNull()))
-    model = bots.train_bot_classifier(train)
-    assert bots.held_out_auc(model, test) > 0.95
-    scored = bots.bot_traffic_classifier(events)
-    flagged_bots = {r["user_id"] for r in features.where("label = 1").collect()}
-    assert scored.count() > 0 and not flagged_bots & {r["user_id"] for r in scored.collect()}
-    # Visitors with no flag whose behaviour is that of a bot are found.
-    hidden = {f"v{v}" for v in range(400) if v % 17 == 0 and v % 5 == 0}
-    found = {r["user_id"] for r in scored.where("predicted_bot").collect()}
-    assert hidden <= found
+    audit = _made_up_traffic(spark)
+    unseen = _made_up_traffic(spark, visitors=50, seed=4).withColumn("user_id", F.concat(F.lit("new-"), "user_id"))
+    scored = bots.bot_traffic_classifier(audit, unseen)
+    found = {r["user_id"]: r for r in scored.collect()}
+    assert len(found) == 450 and bots.held_out_auc(scored) > 0.95
+    assert all(r["known_bot"] is None and not r["held_out"] for user, r in found.items() if user.startswith("new-"))
+    assert all(r["held_out"] == (r["known_bot"] is not None and user[-1] in "0123") for user, r in found.items())
+    # Nobody has flagged these visitors, but they behave like bots.
+    hidden = {f"v{v}" for v in range(400) if v % 17 == 0 and v % 5 == 0} | {f"new-v{v}" for v in range(0, 50, 5)}
+    assert hidden <= {user for user, r in found.items() if r["predicted_bot"]}
+
+
+def test_flags_of_held_out_visitors_and_of_events_change_no_score(spark):
+    audit, events = _made_up_traffic(spark, visitors=120), _made_up_traffic(spark, visitors=20, seed=9).withColumn("user_id", F.concat(F.lit("e"), "user_id"))
+    scores = lambda a, e: {r["user_id"]: round(r["bot_score"], 9) for r in bots.bot_traffic_classifier(a, e).collect()}
+    held_out = F.right("user_id", F.lit(1)).isin("0", "1", "2", "3")
+    turned = audit.withColumn("is_bot", F.when(held_out, ~F.col("is_bot")).otherwise(F.col("is_bot")))
+    assert scores(audit, events) == scores(turned, events.withColumn("is_bot", F.lit(True)))
 
 
 def test_traffic_model_flags_a_spike(spark):
