@@ -59,11 +59,6 @@ def shard_date(event_date: Column) -> Column:
     return F.when(valid, F.try_to_date(event_date, "yyyyMMdd"))
 
 
-def date_label(day: Column) -> Column:
-    """``December 28, 2026``."""
-    return F.date_format(day, "MMMM dd, yyyy")
-
-
 def week_label(start: Column, end: Column) -> Column:
     """``December 28 - January 03, 2027``: start without a year, end with it."""
     return F.concat(F.date_format(start, "MMMM dd"), F.lit(" - "), F.date_format(end, "MMMM dd, yyyy"))

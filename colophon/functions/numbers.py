@@ -17,11 +17,6 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator`` as a double; 0 when the divisor is 0."""
-    return F.coalesce(safe_ratio(numerator, denominator), F.lit(0.0))
-
-
 def exact_ratio(numerator: Column, denominator: Column) -> Column:
     """Decimal ratio of two integer columns, 18 fractional digits; NULL on a zero divisor."""
     return F.try_divide(numerator.cast("decimal(20,0)"), denominator.cast("decimal(20,0)"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from colophon.functions.numbers import percent_change, round_half_even, trend_label
 from colophon.settings import LOOKBACK
 
 
@@ -39,20 +38,3 @@ def with_trailing_baseline(
     return df.withColumn(f"{prefix}_sum", F.sum(F.col(value_col)).over(w)).withColumn(
         f"{prefix}_count", F.count(F.col(value_col)).over(w)
     )
-
-
-def trend_columns(df: DataFrame, value_col: str, prefix: str = "baseline") -> DataFrame:
-    """Baseline mean (the value itself when no earlier period exists), percent change and trend."""
-    s, n = F.col(f"{prefix}_sum"), F.col(f"{prefix}_count")
-    value = F.col(value_col)
-    has_history = n > 0
-    base_sum = F.when(has_history, s).otherwise(value)
-    base_n = F.when(has_history, n).otherwise(F.lit(1))
-    change = percent_change(value, base_sum, base_n)
-    return (
-        df.withColumn("_change", change)
-        .withColumn(f"{prefix}_value", (base_sum / base_n).cast("double"))
-        .withColumn(f"{prefix}_periods", n.cast("long"))
-        .withColumn("_change_rounded", round_half_even(F.col("_change"), 1))
-        .withColumn("_trend", trend_label(F.col("_change")))
-    )

@@ -29,7 +29,7 @@ def stratified_event_sample(events: DataFrame, fraction: float = 0.01, seed: int
 # Warehouse query over the table folder: page impressions per site and UTC day.
 DAILY_IMPRESSIONS_SQL = """
 SELECT property_name, to_date(`timestamp`) AS day, count(*) AS page_impressions
-FROM client_events
+FROM {client_events}
 WHERE type = 'page_impression'
 GROUP BY property_name, to_date(`timestamp`)
 """

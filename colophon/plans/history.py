@@ -2,24 +2,24 @@
 
 Storage is plain Parquet, append-and-resolve:
 
-* ``{store}/rows`` holds each run's rows in a partition ``run_as_of=<run time>``;
-  a rerun of the same run overwrites only its own partition.
+* ``{store}/rows`` holds each run's rows in partitions ``run_as_of=<run time>/day=<date>``;
+  a rerun of the same run overwrites only its own partitions.
 * ``{store}/runs`` is the run log, one row per completed run, appended after
   the run's rows are committed.  A run that died before logging is ignored
   and redone on restart.
 
 Reading resolves the current history: a row of date D is current when its
-run is the latest logged run whose window starts on or before D.  That is an
-equi-join of the rows with the (small, size-checked) run log on the run
-time plus a range test, so replacing a date never rewrites older dates and
-no file is ever deleted.
+run is the latest logged run whose window starts on or before D.  The run log
+gives that run for every date, and the scan opens only those partitions: rows
+that a later run has replaced are never read, replacing a date never rewrites
+older dates, and no file is ever deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon import schemas
@@ -75,10 +75,10 @@ class RoiHistory:
         return f"{self.store}/runs"
 
     def write_rows(self, rows: DataFrame) -> None:
-        """Write rows carrying a ``run_as_of`` column; only their runs' partitions are replaced."""
+        """Write rows carrying a ``run_as_of`` column; only the partitions of their runs and dates are replaced."""
         (
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_as_of").parquet(self.rows_path)
+            rows.withColumn("day", F.col("dt_event")).hint("rebalance", "run_as_of", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_as_of", "day").parquet(self.rows_path)
         )
 
     def log_runs(self, runs) -> None:
@@ -105,15 +105,14 @@ class RoiHistory:
 
     def current(self) -> DataFrame:
         """The resolved history: for every date, the rows of the latest run covering it."""
-        runs = self.completed_runs()
-        nxt = F.lead("window_start").over(Window.orderBy("as_of"))
-        intervals = runs.withColumn("_until", nxt).select("run_as_of", "window_start", "_until")
+        runs = self.completed_runs().orderBy("as_of").collect()  # one row per run
+        current = [
+            f"{run.run_as_of}/{run.window_start + dt.timedelta(days=i)}"
+            for run, later in zip(runs, runs[1:]) for i in range((later.window_start - run.window_start).days)
+        ]
         rows = self.spark.read.parquet(self.rows_path)
-        # The run log holds one row per run, so the planner broadcasts it.
-        joined = rows.join(intervals, "run_as_of", "inner")
-        day = F.to_date(F.col("dt_event"))
-        current = (day >= F.col("window_start")) & (F.col("_until").isNull() | (day < F.col("_until")))
-        return joined.where(current).drop("run_as_of", "window_start", "_until")
+        partition = F.concat_ws("/", F.col("run_as_of").cast("string"), F.col("day").cast("string"))
+        return rows.where(partition.isin(current) | (F.col("run_as_of") == runs[-1].run_as_of)).drop("run_as_of", "day")
 
 
 def upsert_roi_window(

@@ -122,9 +122,8 @@ def weekly_report_run(
     Writes ``period_check`` (one row per expected site; a site whose week has
     no traffic fails), ``reports`` (HTML files) and ``outbox``; returns the outbox.
     """
-    monday, sunday = last_complete_week(as_utc(as_of), zone)
-    return _run(spark, "weekly", weekly_summary(events, engagement, sunday, zone=zone, sites=sites),
-                period_check(events, monday, sunday, zone, sites), subscriptions, out_dir)
+    _, sunday = last_complete_week(as_utc(as_of), zone)
+    return _run(spark, "weekly", weekly_summary(events, engagement, sunday, zone=zone, sites=sites), sites, subscriptions, out_dir)
 
 
 def daily_report_run(
@@ -139,12 +138,12 @@ def daily_report_run(
 ) -> DataFrame:
     """Report yesterday (in the report zone) against the last four same weekdays."""
     day = local_day_of(as_utc(as_of), zone) - dt.timedelta(days=1)
-    return _run(spark, "daily", daily_summary(events, engagement, day, zone=zone, sites=sites),
-                period_check(events, day, day, zone, sites), subscriptions, out_dir)
+    return _run(spark, "daily", daily_summary(events, engagement, day, zone=zone, sites=sites), sites, subscriptions, out_dir)
 
 
-def _run(spark, kind, summary, checks, subscriptions, out_dir) -> DataFrame:
-    checks.write.mode("overwrite").parquet(f"{out_dir}/period_check")
+def _run(spark, kind, summary, sites, subscriptions, out_dir) -> DataFrame:
+    summary = stored(summary, f"{kind}-summary")
+    period_check(summary, sites).write.mode("overwrite").parquet(f"{out_dir}/period_check")
     reports = stored(reports_from_summary(summary, kind), f"{kind}-reports")
     write_reports(reports, f"{out_dir}/reports")
     outbox = report_outbox(reports, subscriptions)

@@ -320,9 +320,8 @@ def approx_top_posts(events: DataFrame, sites=KNOWN_SITES, min_share: float = 0.
     """
     df = human_events(events, sites).where(M.is_page_impression() & (F.col("wp_post_id") != F.lit(0)))
     counts = df.groupBy("property_name", "wp_post_id").agg(F.count(F.lit(1)).alias("page_views_approx"))
-    site = Window.partitionBy("property_name")
-    out = counts.withColumn("site_page_views", F.sum("page_views_approx").over(site))
-    out = out.where(F.col("page_views_approx") >= F.col("site_page_views") * F.lit(min_share))
+    totals = counts.groupBy("property_name").agg(F.sum("page_views_approx").alias("site_page_views"))
+    out = counts.join(totals, "property_name").where(F.col("page_views_approx") >= F.col("site_page_views") * F.lit(min_share))
     return out.select(
         "property_name", "wp_post_id", "page_views_approx",
         safe_ratio(F.col("page_views_approx"), F.col("site_page_views")).alias("share"),

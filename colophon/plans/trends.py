@@ -239,23 +239,19 @@ def daily_summary(
     )
 
 
-def period_check(events: DataFrame, first_day, last_day, zone: str = REPORT_ZONE, sites=KNOWN_SITES) -> DataFrame:
-    """One row per expected site: does the reported period have traffic rows?
+def period_check(summary: DataFrame, sites=KNOWN_SITES) -> DataFrame:
+    """One row per expected site: does a weekly or daily ``summary`` have traffic of it?
 
-    Rows are ``(check, subject, observed, passed)`` with check ``period_present``.
+    Rows are ``(check, subject, observed, passed)`` with check ``period_present``; ``observed`` is the
+    number of sessions.  A summary has a row for exactly the sites with traffic, so events aren't read again.
     """
-    first, last = as_date(first_day), as_date(last_day)
-    lo, hi = local_midnight(first, zone), local_midnight(last + dt.timedelta(days=1), zone)
-    daily = daily_rows(session_range(human_events(events, sites), lo, hi), zone)
-    present = daily.groupBy("property_name").agg(F.count(F.lit(1)).alias("_days"))
-    expected = events.sparkSession.createDataFrame([(s,) for s in sites], "property_name string")
-    joined = expected.join(present, "property_name", "left")
-    days = F.coalesce(F.col("_days"), F.lit(0))
+    expected = summary.sparkSession.createDataFrame([(s,) for s in sites], "property_name string")
+    joined = expected.join(summary.select("property_name", "latest_sessions"), "property_name", "left")
     return joined.select(
         F.lit("period_present").alias("check"),
         F.col("property_name").alias("subject"),
-        days.cast("string").alias("observed"),
-        (days > 0).alias("passed"),
+        F.coalesce("latest_sessions", F.lit(0)).cast("string").alias("observed"),
+        F.col("latest_sessions").isNotNull().alias("passed"),
     )
 
 

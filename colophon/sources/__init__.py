@@ -8,5 +8,4 @@ from colophon.sources.tables import (
     read_rate_card,
     read_subscriptions,
     read_table,
-    register_tables,
 )

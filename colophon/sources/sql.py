@@ -5,15 +5,17 @@ Two kinds of warehouse are supported:
 * a JDBC database (``url`` given): the query is sent as a subquery, so
   filters and limits run in the database, and the read is split into
   ``num_partitions`` range scans on ``partition_column`` when one is given;
-* a folder of Parquet tables (``tables_dir`` given): the tables are
-  registered as views under their own names and the SQL runs on Spark.
+* a folder of Parquet tables (``tables_dir`` given): the SQL runs on Spark and
+  names the folder's tables in braces, as in ``SELECT ... FROM {client_events}``.
+  No view is left in the session.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colophon.sources.tables import register_tables
+from colophon import schemas
+from colophon.sources.tables import read_table
 
 
 def read_sql_source(
@@ -44,5 +46,5 @@ def read_sql_source(
         return reader.load()
     if tables_dir is None:
         raise ValueError("read_sql_source needs a JDBC url or a table folder")
-    register_tables(spark, tables_dir)
-    return spark.sql(query)
+    named = {name: read_table(spark, tables_dir, name) for name in schemas.TABLES if f"{{{name}}}" in query}
+    return spark.sql(query, **named)

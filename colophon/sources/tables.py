@@ -111,11 +111,3 @@ def read_suffix_shards(
     df = spark.read.schema(T.StructType(body)).parquet(*paths)
     suffix = F.regexp_extract(F.col("_metadata.file_path"), r"(\d{8})/[^/]*$", 1)
     return df.withColumn("event_date", suffix).select(*[f.name for f in shard_schema.fields])
-
-
-def register_tables(spark: SparkSession, tables_dir: str, names=None) -> list[str]:
-    """Register tables of a folder as temporary views under their own names."""
-    names = list(names or schemas.TABLES)
-    for name in names:
-        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
-    return names

@@ -22,7 +22,7 @@ from colophon.plans.roi import (
     grain_paid_impressions,
     grain_revenue,
 )
-from colophon.session import scratch_location
+from colophon.session import STATE_ON_DISK, scratch_location, session_settings
 from colophon.settings import EXCLUDED_POST_TYPES, KNOWN_SITES, REPORT_ZONE, ROI_SITES
 from colophon.sources import tables
 from colophon.streaming.common import read_stream, run_available, write_partial_log
@@ -38,16 +38,18 @@ def stream_ingest_events(
 
     Good rows pass a streaming ``dropDuplicates`` on ``event_id`` whose state
     (one entry per id, spread over the state-store partitions) remembers every
-    id, so however late a repeat arrives it is dropped.  Both outputs are file
+    id, so however late a repeat arrives it is dropped.  The state is kept on
+    disk, also in a session that keeps it in memory otherwise.  Both outputs are file
     sinks, which commit each batch exactly once through their metadata log.
     """
     events = read_stream(spark, source, "client_events", max_files_per_trigger)
     good, bad = split_events(events.select(*EVENT_COLUMNS), sites)
     landed = good.dropDuplicates(["event_id"])
-    run_available(
-        landed, f"{checkpoint_dir}/landed",
-        sink=lambda w: w.format("parquet").option("path", f"{out_dir}/client_events").partitionBy("event_date"),
-    )
+    with session_settings(spark, STATE_ON_DISK):
+        run_available(
+            landed, f"{checkpoint_dir}/landed",
+            sink=lambda w: w.format("parquet").option("path", f"{out_dir}/client_events").partitionBy("event_date"),
+        )
     run_available(
         bad, f"{checkpoint_dir}/quarantine",
         sink=lambda w: w.format("parquet").option("path", f"{out_dir}/quarantine"),

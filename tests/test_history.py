@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 from colophon.plans import history, ingest, roi
 from colophon.sources import tables
@@ -16,6 +17,18 @@ def test_upsert_rerun_of_last_run_changes_nothing(spark, out_dir):
     assert sorted(first) == sorted(again)
 
 
+def test_superseded_rows_are_not_read(spark, out_dir):
+    folder = tables_dir("sf0.001")
+    ev, meta, rates = tables.read_client_events(spark, folder), tables.read_post_metadata(spark, folder), tables.read_rate_card(spark, folder)
+    before = history.upsert_roi_window(spark, ev, meta, rates, f"{out_dir}/store").collect()
+    # The last run has replaced every date from 2026-12-22 on; what earlier runs say of them is made unreadable here.
+    replaced = [p for p in Path(out_dir, "store/rows").glob("run_as_of=*/day=*/*.parquet") if "2027-01-05" not in str(p) and p.parent.name >= "day=2026-12-22"]
+    for path in replaced:
+        path.write_bytes(b"not a table")
+    after = history.RoiHistory(spark, f"{out_dir}/store").current().select(*before[0].__fields__)
+    assert replaced and sorted(after.collect()) == sorted(before)
+
+
 def test_backfill_restart_gives_the_same_history(spark, out_dir):
     folder = tables_dir("sf0.001")
     ev, meta, rates = tables.read_client_events(spark, folder), tables.read_post_metadata(spark, folder), tables.read_rate_card(spark, folder)

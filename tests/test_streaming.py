@@ -1,6 +1,7 @@
 """Streaming jobs: split input into several files, stop part way, restart, compare with batch."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ def test_stream_ingest_survives_restart_and_late_repeats(spark, out_dir):
     streaming.stream_ingest_events(spark, src.replace("part*", "part[01]"), landed, ck, max_files_per_trigger=1)
     result = streaming.stream_ingest_events(spark, src, landed, ck, max_files_per_trigger=1)
     batch = ingest.ingest_client_events(spark, tables.read_client_events(spark, folder), f"{out_dir}/batch")
+    assert "RocksDB" in next(Path(ck, "landed/offsets").glob("[0-9]*")).read_text()
     assert result.count() == batch.count()
     assert result.exceptAll(batch).count() == 0
 

@@ -1,7 +1,7 @@
 import datetime as dt
 
 from colophon.plans import traffic, trends
-from tests.builders import event, events_df, ts
+from tests.builders import event, events_df, hits_df, ts
 
 
 def test_session_range_needs_both_event_and_session_inside(spark):
@@ -46,7 +46,7 @@ def test_weekly_baseline_skips_empty_weeks_and_missing_week_fails_period_check(s
     assert (latest["baseline_pageviews"], latest["baseline_weeks"], latest["pv_percent_change"], latest["pv_trend"]) == (150.0, 2, 20.0, "high")
     first = hist[dt.date(2026, 12, 7)]
     assert (first["pv_percent_change"], first["pv_trend"], first["baseline_weeks"]) == (0.0, "normal", 0)
-    checks = {r["subject"]: r["passed"] for r in trends.period_check(events, dt.date(2026, 12, 28), week_end).collect()}
+    checks = {r["subject"]: r["passed"] for r in trends.period_check(trends.weekly_summary(events, hits_df(spark, []), week_end)).collect()}
     assert checks["site_a"] is True and checks["site_b"] is False
 
 
