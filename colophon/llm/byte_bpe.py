@@ -30,8 +30,11 @@ PIECES = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 split_words = re.compile(r"(?<=\S) (?=\S)").split
-#: Words that a Python worker remembers at most, before it starts anew.
-MEMORY = 1_000_000
+#: Bytes of encoded words that a Python worker remembers, about; beyond half of it, words that have not come
+#: back are forgotten.  Executors keep their Python workers, so this memory stays taken during later jobs.
+MEMORY = 120_000_000
+#: Token pairs that a Python worker remembers at most, before it starts anew.
+PAIRS = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -53,6 +56,8 @@ class ByteBpe:
         self.shorter: dict[int, int | None] = {}
         self.fits: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0
         self.matcher = ahocorasick.Automaton()
         for token, rank in sorted(ranks.items(), key=lambda item: item[1]):
             parts = self._merge(token, rank)
@@ -125,14 +130,15 @@ class ByteBpe:
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text.  A single space between other characters always starts a piece, so the
         words behind such spaces are encoded once and remembered."""
-        if len(self.known) > MEMORY:
-            self.known.clear()
-        if len(self.fits) > MEMORY:
+        if self.held > MEMORY // 2:
+            self.known, self.older, self.held = {}, self.known, 0
+        if len(self.fits) > PAIRS:
             self.fits.clear()
         first, *words = split_words(text)
-        known = self.known
+        known, older = self.known, self.older
         for word in set(words).difference(known):
-            known[word] = self._encode_pieces(" " + word)
+            known[word] = ids = older.pop(word, None) or self._encode_pieces(" " + word)
+            self.held += 180 + len(word) + len(ids)
         return np.frombuffer(b"".join([self._encode_pieces(first), *map(known.__getitem__, words)]), "<u4")
 
     def _encode_pieces(self, text: str) -> bytes:
