@@ -17,22 +17,33 @@ from colophon.llm.frames import read_table, sized, stored
 LEAST_LANGUAGE_SCORE = 0.35
 
 
-def _without(docs: DataFrame, rejected: DataFrame, key: Column) -> DataFrame:
-    """The documents whose ``key`` is not in ``rejected`` (column ``rejected_key``)."""
-    rejected = sized(stored(rejected.distinct(), "rejected"))
-    return docs.join(rejected, key == F.col("rejected_key"), "left_anti")
+def _row() -> Column:
+    """What stages know a row by, its id and text together: rows without an id are judged too, and rows that
+    share one don't stand for each other."""
+    return F.xxhash64("doc_id", "text")
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Learn languages from the labels; texts without letters and of no clear language go.
+def _rows(docs: DataFrame) -> DataFrame:
+    return docs.select(_row().alias("row"), "text")
 
-    Rows are judged by id and text together, so a repeated or missing id does no harm.
-    """
+
+def _matching(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """``rows`` (one column) to join documents with, and the condition; other columns may have any name."""
+    rows = sized(stored(rows.toDF("matching_row").distinct(), "matching-rows"))
+    return rows, _row() == rows["matching_row"]
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents that are not in ``rejected``."""
+    return docs.join(*_matching(rejected), "left_anti")
+
+
+def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Learn languages from the labels; texts without letters and of no clear language go, and so do null and empty texts."""
     network = language_id.train(docs)
-    row = F.xxhash64("doc_id", "text")
-    found = language_id.predict(docs.select(row.alias("row"), "text"), network, id_col="row")
+    found = language_id.predict(_rows(docs), network, id_col="row")
     unclear = (F.col("lang_pred") == language_id.UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE)
-    return _without(docs, found.where(unclear).select(F.col("doc_id").alias("rejected_key")), row)
+    return _without(docs, found.where(unclear).select("doc_id"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,19 +59,31 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id stays."""
-    found = near_duplicates.find_near_duplicates(docs)
-    return _without(docs, found.where("not kept").select(F.col("doc_id").alias("rejected_key")), F.col("doc_id"))
+    """Of each group of near-duplicates one document stays; texts without words all do.
+
+    Of rows with the same id and text one stays, with the other columns of any of them.
+    """
+    found = stored(near_duplicates.find_near_duplicates(_rows(docs), id_col="row"), "near-duplicates")
+    left = _without(docs, found.where("not kept").select("doc_id"))
+    repeated = found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeats, same = _matching(repeated)
+    once = left.join(repeats, same, "left_semi")
+    names = [f"{i}" for i in range(len(docs.columns))]
+    once = once.select(_row(), *docs.columns).toDF("row", *names).dropDuplicates(["row"]).select(names).toDF(*docs.columns)
+    return left.join(repeats, same, "left_anti").union(once)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold a phrase of a benchmark item go."""
-    found = phrase_index.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return _without(docs, found.where("contaminated").select(F.col("doc_id").alias("rejected_key")), F.col("doc_id"))
+    """Documents that hold a phrase of a benchmark item go, repeated rows alike; null and empty texts stay."""
+    found = phrase_index.find_contamination(_rows(docs), read_table(spark, tables_dir, "benchmark"), id_col="row")
+    return _without(docs, found.where("contaminated").select("doc_id"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``doc_id`` and token ``ids`` of every text, each decoded again and compared with the text."""
+    """``doc_id`` and token ``ids`` of every text, each decoded again and compared with the text.
+
+    Every row gets one of its own, also a repeated one; a null text has no ids.  Other columns go.
+    """
     return byte_bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
