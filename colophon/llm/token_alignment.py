@@ -13,12 +13,9 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, product
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -39,20 +36,28 @@ ROWS = 100
 split_words = re.compile(r"(?<=\S) (?=\S)").split
 
 
-def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """The places (in ``a``, in ``b``) of all numbers that stand in both ascending lists."""
+def common_ends(a: np.ndarray, b: np.ndarray, from_a: np.ndarray | int = 0, from_b: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``a`` and in ``b`` of all numbers that stand in both ascending lists.
+
+    ``from_b`` says for each number of ``a`` from where on it may stand in ``b``, and ``from_a`` the reverse.
+    """
     if len(a) > len(b):
-        return [(i, j) for j, i in common_ends(b, a)]
-    found, low = [], 0
-    for i, end in enumerate(a):
-        step = 1
-        while low + step <= len(b) and b[low + step - 1] < end:
-            low += step
-            step *= 2
-        low = bisect_left(b, end, low, min(low + step, len(b)))
-        if low < len(b) and b[low] == end:
-            found.append((i, low))
-    return found
+        return common_ends(b, a, from_b, from_a)[::-1]
+    low, high = np.zeros(len(a), "i8") + from_b, np.full(len(a), len(b))
+    left, step = np.arange(len(a)), 1
+    while len(left):
+        reach = np.minimum(low[left] + step - 1, len(b) - 1)
+        behind = (b[reach] < a[left]) & (reach + 1 < len(b))
+        high[left[~behind]] = reach[~behind] + (b[reach[~behind]] < a[left[~behind]])
+        left = left[behind]
+        low[left] = reach[behind] + 1
+        step *= 2
+    while (low < high).any():
+        middle = (low + high) // 2
+        behind = (low < high) & (b[np.minimum(middle, len(b) - 1)] < a)
+        low, high = np.where(behind, middle + 1, low), np.where(behind, high, middle)
+    found = np.flatnonzero((low < len(b)) & (b[np.minimum(low, len(b) - 1)] == a))
+    return found, low[found]
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -64,9 +69,9 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class Word(NamedTuple):
-    groups: str
+    groups: str  # ids by group, each group with a semicolon behind it
     counts: bytes  # tokens of A and of B, groups and links, as 64-bit numbers
-    links: bytes  # each pair of ids as one number, then its links
+    links: bytes  # each pair of linked ids as a 64-bit number
 
 
 class Aligner:
@@ -78,32 +83,58 @@ class Aligner:
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.b = SentencePieceProcessor(model_file=piece_path)
         alphabet = byte_alphabet()
-        self.a_bytes = {i: bytes(alphabet.get(c, 63) for c in token) for token, i in self.a.get_vocab().items()}
+        self.a_bytes = [b""] * self.a.get_vocab_size()
+        for token, i in self.a.get_vocab().items():
+            self.a_bytes[i] = bytes(alphabet.get(c, 63) for c in token)
         pieces = map(self.b.id_to_piece, range(self.b.vocab_size()))
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.a_length, self.b_length = (np.array([len(t) for t in tokens]) for tokens in (self.a_bytes, self.b_bytes))
+        #: Every id as text: of A inside a group and last in it, then of B likewise.
+        self.shown = [f"{i}{mark}" for n, marks in ((len(self.a_bytes), ",|"), (len(self.b_bytes), ",;")) for mark in marks for i in range(n)]
         self.recent: dict[str, Word | None] = {}
         self.older: dict[str, Word | None] = {}
         self.held = 0
 
-    def align_word(self, word: str, a: list[int], b: list[int]) -> Word | None:
-        """``word`` with a space before it; None if the tokens don't spell it."""
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        spelled = b"".join(a_bytes)
-        if spelled != b"".join(b_bytes) or spelled != word.encode():
-            return None
-        links, groups, i, j = Counter(), [], 0, 0
-        ends = common_ends(list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes))))
-        for p, q in ends:
-            left, right, i, j = a[i : p + 1], b[j : q + 1], p + 1, q + 1
-            if len(left) == len(right) == 1:
-                links[left[0], right[0]] += 1
-            else:
-                for (x, n), (y, m) in product(Counter(left).items(), Counter(right).items()):
-                    links[x, y] += n * m
-            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-        counts = array("q", (len(a), len(b), len(ends), links.total()))
-        flat = array("q", (v for (x, y), n in links.items() for v in (x << 32 | y, n)))
-        return Word(";".join(groups), counts.tobytes(), flat.tobytes())
+    def align_words(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> list[Word | None]:
+        """Align each word with its tokens; None where a tokenizer doesn't spell the word."""
+        spell = lambda table, tokens: b"".join(map(table.__getitem__, tokens))
+        spelled = [spell(self.a_bytes, own) == spell(self.b_bytes, other) == word.encode() for word, own, other in zip(words, a, b)]
+        if not all(spelled):
+            found = iter(self.align_words(*([x for x, good in zip(side, spelled) if good] for side in (words, a, b))))
+            return [next(found) if good else None for good in spelled]
+        if not words:
+            return []
+        n_a, n_b = (np.fromiter(map(len, side), "i8", len(side)) for side in (a, b))
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(side), "i8") for side in (a, b))
+        first_a, first_b = np.cumsum(n_a) - n_a, np.cumsum(n_b) - n_b
+        last_a, last_b = common_ends(
+            np.cumsum(self.a_length[ids_a]), np.cumsum(self.b_length[ids_b]), np.repeat(first_a, n_b), np.repeat(first_b, n_a)
+        )
+
+        # The places of common ends cut both lists into groups; their differences are the groups' sizes.
+        size_a, size_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        group_a, group_b = (np.repeat(np.arange(len(size)), size) for size in (size_a, size_b))
+        start_b = last_b + 1 - size_b
+        per_token = size_b[group_a]
+        links_end = np.cumsum(per_token)
+        beside = np.arange(links_end[-1]) + np.repeat(start_b[group_a] - links_end + per_token, per_token)
+        links = np.repeat(ids_a, per_token) << 32 | ids_b[beside]
+
+        order = np.empty(len(ids_a) + len(ids_b), "i8")
+        place_a, place_b = np.arange(len(ids_a)), np.arange(len(ids_b))
+        order[place_a + start_b[group_a]] = ids_a + len(self.a_bytes) * (place_a == last_a[group_a])
+        order[place_b + last_a[group_b] + 1] = ids_b + 2 * len(self.a_bytes) + len(self.b_bytes) * (place_b == last_b[group_b])
+        texts = list(map(self.shown.__getitem__, order.tolist()))
+
+        to_a = first_a + n_a - 1
+        n_links = np.diff(links_end[to_a], prepend=0)
+        counts = np.stack([n_a, n_b, np.diff(group_a[to_a], prepend=-1), n_links], axis=1)
+        flat, numbers = links.tobytes(), counts.tobytes()
+        ends, link_ends = np.cumsum(n_a + n_b).tolist(), (8 * links_end[to_a]).tolist()
+        return [
+            Word("".join(texts[i:j]), numbers[32 * k : 32 * k + 32], flat[m:n])
+            for k, (i, j, m, n) in enumerate(zip([0, *ends], ends, [0, *link_ends], link_ends))
+        ]
 
     def words(self, wanted: set[str]) -> dict[str, Word | None]:
         """The alignment of all ``wanted`` words, new or remembered."""
@@ -116,9 +147,9 @@ class Aligner:
             else:
                 new.append(word)
         spaced = [f" {word}" for word in new]
-        if new:
-            for word, text, a, b in zip(new, spaced, self.a.encode_batch_fast(spaced, add_special_tokens=False), self.b.encode(new, num_threads=1)):
-                self._remember(word, self.align_word(text, a.ids, b))
+        a = [found.ids for found in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
+        for word, aligned in zip(new, self.align_words(spaced, a, self.b.encode(new, num_threads=1))):
+            self._remember(word, aligned)
         return self.recent
 
     def _remember(self, word: str, aligned: Word | None) -> None:
@@ -154,12 +185,8 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, id_col: st
                     if None in found:
                         found = []
                     counts.append(np.frombuffer(b"".join([w.counts for w in found]), "i8").reshape(-1, 4).sum(axis=0))
-                    groups.append(";".join([w.groups for w in found]))
-                    links = np.frombuffer(b"".join([w.links for w in found]), "i8").reshape(-1, 2)
-                    order = links[:, 0].argsort()
-                    ids = links[order, 0]
-                    starts = np.flatnonzero(np.diff(ids, prepend=-1))
-                    pairs.append((ids[starts], np.add.reduceat(links[order, 1], starts) if len(starts) else starts))
+                    groups.append("".join([w.groups for w in found])[:-1])
+                    pairs.append(np.unique(np.frombuffer(b"".join([w.links for w in found]), "i8"), return_counts=True))
                 ids, links = (np.concatenate(side) for side in zip(*pairs))
                 flat = pa.StructArray.from_arrays([pa.array((ids >> 32).astype("i4")), pa.array(ids.astype("i4")), pa.array(links)], ["a", "b", "links"])
                 offsets = pa.array(np.cumsum([0, *(len(i) for i, _ in pairs)]), pa.int32())

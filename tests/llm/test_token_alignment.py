@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -75,7 +76,8 @@ def test_galloping_finds_all_common_ends():
     rng = random.Random(1)
     for _ in range(300):
         a, b = (sorted(rng.sample(range(200), rng.randrange(1, 150))) for _ in range(2))
-        assert token_alignment.common_ends(a, b) == [(a.index(x), b.index(x)) for x in a if x in set(b)]
+        found = token_alignment.common_ends(np.array(a), np.array(b))
+        assert list(zip(*(places.tolist() for places in found))) == [(a.index(x), b.index(x)) for x in a if x in set(b)]
 
 
 def test_an_empty_table_gives_no_rows(spark):
