@@ -13,7 +13,6 @@ import hashlib
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -23,6 +22,8 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, functions as F
 
+from colophon.llm.frames import worker_state
+
 #: Splits a text into the pieces that are encoded one by one.  White space is the Unicode property,
 #: which unlike Python's ``\s`` leaves out the control characters 1C to 1F.
 PIECES = (
@@ -149,9 +150,8 @@ class ByteBpe:
         return b"".join(map(self.token.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
 def _coder(path: str) -> ByteBpe:
-    return ByteBpe(read_ranks(path))
+    return worker_state(path, lambda: ByteBpe(read_ranks(path)))
 
 
 def shipped(docs: DataFrame, path: str) -> str:

@@ -32,6 +32,21 @@ def sized(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+_worker_state: dict = {}
+
+
+def worker_state(key: object, make: Callable[[], object]) -> object:
+    """What a Python worker keeps between tasks: the result of ``make``, until another ``key`` is asked for.
+
+    Executors keep their workers.  Holding the state of one operator at a time keeps vocabularies and word
+    caches of earlier jobs out of the memory of later ones.
+    """
+    if key not in _worker_state:
+        _worker_state.clear()
+        _worker_state[key] = make()
+    return _worker_state[key]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once per row, also where ``body`` uses it inside other lambdas."""
     return F.element_at(F.transform(F.array(value), body), 1)

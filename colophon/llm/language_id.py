@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from colophon.llm.frames import sized, stored
+from colophon.llm.frames import sized, stored, worker_state
 
 #: Bytes of a window; the last one of a text is filled up with zeros.
 WINDOW = 256
@@ -23,6 +23,8 @@ WIDTHS, FILTERS = (2, 3, 4), 16
 EMBEDDING = 8
 #: The training sample: at most so many documents of each language, and windows of each document.
 SAMPLE_DOCS, SAMPLE_WINDOWS = 1500, 3
+#: The sample of each language is first chosen in so many parts.
+SAMPLE_PARTS = 64
 EPOCHS, BATCH, STEP = 6, 64, 0.003
 #: What texts without a letter get.
 UNDETERMINED = "und"
@@ -103,15 +105,21 @@ def fit(windows: np.ndarray, labels: np.ndarray, languages: list[str], seed: int
     return Network(languages, np.ascontiguousarray(responses, "f4"), p["bias"], p["weights"], p["offsets"])
 
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS) -> Network:
-    """Fit a network on at most ``sample_docs`` documents of each language, chosen by a hash of their id.
+def train(
+    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS,
+    sample_windows: int = SAMPLE_WINDOWS,
+) -> Network:
+    """Fit a network on at most ``sample_docs`` documents of each language, chosen by a hash of their id, and
+    ``sample_windows`` windows of each, evenly spaced.  Both bound the sample, which is fitted in one process.
 
     Rows without label or text are left out; without any labelled row the network knows no language.
     """
     rows = labelled.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     usable = rows.where("lang is not null and text is not null and doc_id is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs)
+    chosen = usable.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(SAMPLE_PARTS)).alias("part"))
+    for own in (["lang", "part"], ["lang"]):  # first in parts, so that no task ranks a whole language
+        order = Window.partitionBy(*own).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs)
     chosen = stored(chosen.select("doc_id").distinct(), "language-sample")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +127,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
             found, langs = [], []
             for text, lang in zip(batch.column(0), batch.column(1).to_pylist()):
                 windows = windows_of(text.as_py())
-                picked = np.unique(np.linspace(0, len(windows) - 1, SAMPLE_WINDOWS).astype(int))
+                picked = np.unique(np.linspace(0, len(windows) - 1, sample_windows).astype(int))
                 found += [windows[i].tobytes() for i in picked]
                 langs += [lang] * len(picked)
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(langs, pa.string())], ["window", "lang"])
@@ -141,6 +149,7 @@ def predict(docs: DataFrame, net: Network, id_col: str = "doc_id", text_col: str
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_state("languages", lambda: None)
         for batch in batches:
             langs, scores = [], []
             for text in batch.column(1):

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from colophon.llm.components import connected_components, extend_components
-from colophon.llm.frames import sized, stored
+from colophon.llm.frames import sized, stored, worker_state
 from colophon.llm.words import hash_words, mix
 
 #: A pair at similarity 0.8 shares no band with a probability of 1 in 1,900, at 0.85 of 1 in 240,000.
@@ -93,6 +93,7 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_hash``, ``signature`` (one byte for each hash) and ``bands``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_state("sketch", lambda: None)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)

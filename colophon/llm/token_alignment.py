@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -26,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from colophon.llm.byte_bpe import shipped
-from colophon.llm.frames import BROADCAST_ROWS, stored
+from colophon.llm.frames import BROADCAST_ROWS, stored, worker_state
 
 #: Bytes of aligned words that a Python worker remembers, about; frequent words stay longer.
 MEMORY = 80_000_000
@@ -157,9 +156,8 @@ class Aligner:
         self.held += 400 + len(word) + (len(aligned.groups) + len(aligned.links) if aligned else 0)
 
 
-@lru_cache(maxsize=2)
 def _aligner(byte_path: str, piece_path: str) -> Aligner:
-    return Aligner(byte_path, piece_path)
+    return worker_state((byte_path, piece_path), lambda: Aligner(byte_path, piece_path))
 
 
 def align_documents(docs: DataFrame, byte_path: str, piece_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
