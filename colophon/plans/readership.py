@@ -1,12 +1,12 @@
 """What readers' visits say about articles and campaigns.
 
 ``related_posts`` compares the readerships of articles; ``campaign_revenue`` credits whole visits
-to the campaign that brought the reader.
+to the campaign that brought the reader; ``next_page_flows`` follows readers from page to page.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colophon.operators import measures as M
@@ -99,6 +99,22 @@ def campaign_revenue(events: DataFrame, sites=KNOWN_SITES) -> DataFrame:
     )
 
 
+def next_page_flows(events: DataFrame, sites=KNOWN_SITES) -> DataFrame:
+    """How often readers go from each page of a site to each other one, or away (``to_post_id`` NULL).
+
+    Pages of a visit follow each other by time, then by event id; 0 stands for home and section pages.
+    Rows are gathered by visit once: repeated deliveries lie in the same visit, so they are dropped there.
+    """
+    views = events.where(site_in(sites) & is_human() & M.is_page_impression() & F.col("session_id").isNotNull() & F.col("wp_post_id").isNotNull())
+    visit = ["property_name", "session_id"]
+    pages = views.select(*visit, "event_id", "timestamp", "wp_post_id").repartition(*visit).dropDuplicates([*visit, "event_id"])
+    following = F.lead("wp_post_id").over(Window.partitionBy(*visit).orderBy("timestamp", "event_id"))
+    steps = pages.select("property_name", F.col("wp_post_id").alias("from_post_id"), following.alias("to_post_id"))
+    flows = steps.groupBy("property_name", "from_post_id", "to_post_id").agg(F.count("*").alias("moves"))
+    leaving = Window.partitionBy("property_name", "from_post_id")
+    return flows.withColumn("share", F.col("moves") / F.sum("moves").over(leaving))
+
+
 # Jobs over a table folder ------------------------------------------------------
 
 def related_posts_job(spark: SparkSession, tables_dir: str, k: int = TOP_K, min_shared: int = 2) -> DataFrame:
@@ -108,3 +124,7 @@ def related_posts_job(spark: SparkSession, tables_dir: str, k: int = TOP_K, min_
 
 def campaign_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaign_revenue(tables.read_client_events(spark, tables_dir))
+
+
+def next_page_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_page_flows(tables.read_client_events(spark, tables_dir))

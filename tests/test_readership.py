@@ -58,6 +58,15 @@ def test_sessions_of_campaigns_add_up_to_visits(spark):
     assert sorted(found.collect()) == sorted(visits.collect())
 
 
+def test_reloads_lead_to_themselves_and_visits_end(spark):
+    at = lambda minute: ts(2027, 1, 3, 12, minute)
+    rows = [event(event_id=i, wp_post_id=p, timestamp=at(m)) for i, p, m in ((1, 0, 0), (2, 5, 1), (3, 5, 2), (5, 7, 3), (4, 6, 3))]
+    found = {(r.from_post_id, r.to_post_id): (r.moves, r.share) for r in readership.next_page_flows(events_df(spark, rows + rows[1:3])).collect()}
+    assert found == {(0, 5): (1, 1.0), (5, 5): (1, 0.5), (5, 6): (1, 0.5), (6, 7): (1, 1.0), (7, None): (1, 1.0)}
+    plan = readership.next_page_flows(events_df(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(property_name") == 3  # by visit, by flow, by page left
+
+
 def test_current_versions_are_the_merged_dictionary_and_periods_meet(spark):
     folder = tables_dir("sf0.01")
     snapshot, updates = tables.read_post_metadata(spark, folder), tables.read_post_updates(spark, folder)
