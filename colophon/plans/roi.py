@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from colophon import schemas
 from colophon.functions.calendar import utc_date
 from colophon.functions.numbers import safe_ratio
+from colophon.functions.urls import clean_url, url_category
 from colophon.operators import measures as M
 from colophon.operators.enrich import (
     POST_KEY,
@@ -30,6 +31,7 @@ from colophon.operators.enrich import (
 )
 from colophon.operators.filters import article_events, with_dt_event
 from colophon.operators.topk import top_k
+from colophon.plans.ingest import post_metadata_history
 from colophon.settings import DEFAULT_AS_OF, EXCLUDED_POST_TYPES, ROI_SITES, ROI_WINDOW_DAYS, TOP_K
 from colophon.sources import tables
 
@@ -359,6 +361,30 @@ def approx_post_day_audience(
     )
 
 
+def roi_by_metadata_version(events, versions, sites=ROI_SITES, excluded=EXCLUDED_POST_TYPES) -> DataFrame:
+    """Whole-history revenue and audience of each version of an article while it was in force.
+
+    ``versions`` comes from ``post_metadata_history``.  Events before an article's first version count for
+    that one; events while the article was deleted count for none.  Each event meets its article's list of
+    periods, not one row for each version, so many versions don't multiply the events.
+    """
+    ev = article_events(events, sites=sites, as_of=None, window_days=None).select(*_EVENT_COLUMNS)
+    periods = versions.groupBy(*POST_KEY).agg(F.array_sort(F.collect_list(F.struct("valid_from", "valid_to"))).alias("periods"))
+    at, first = F.col("timestamp"), F.get("periods", F.lit(0))["valid_from"]
+    in_force = F.filter("periods", lambda p: (p["valid_from"] <= at) & (p["valid_to"].isNull() | (at < p["valid_to"])))
+    start = F.when(at < first, first).otherwise(F.get(in_force, F.lit(0))["valid_from"])
+    earned = ev.join(periods, POST_KEY).withColumn("valid_from", start).where(F.col("valid_from").isNotNull())
+    earned = earned.groupBy(*POST_KEY, "valid_from").agg(
+        M.paid_impressions().alias("paid_impressions"), M.ad_revenue().alias("total_revenue"),
+        M.distinct_count("page_view_id").alias("pageviews"), M.distinct_count("session_id").alias("sessions"),
+    )
+    described = versions.where(allowed_post_type(excluded)).select(
+        *POST_KEY, "valid_from", "valid_to", F.col("title").alias("article_title"), "author_display_name",
+        url_category(clean_url(F.col("permalink"))).alias("website_category"),
+    )
+    return described.join(earned, [*POST_KEY, "valid_from"])
+
+
 # Jobs over a table folder ------------------------------------------------------
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -423,3 +449,8 @@ def unmatched_post_events_job(spark: SparkSession, tables_dir: str, as_of=DEFAUL
 
 def approx_post_day_audience_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return approx_post_day_audience(*_inputs(spark, tables_dir), as_of=as_of)
+
+
+def roi_by_metadata_version_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    versions = post_metadata_history(tables.read_post_metadata(spark, tables_dir), tables.read_post_updates(spark, tables_dir))
+    return roi_by_metadata_version(tables.read_client_events(spark, tables_dir), versions)

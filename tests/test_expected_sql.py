@@ -85,6 +85,7 @@ JOBS = {
     "post_metadata_history": ingest.post_metadata_history_job,
     "related_posts": readership.related_posts_job,
     "campaign_revenue": readership.campaign_revenue_job,
+    "roi_by_metadata_version": roi.roi_by_metadata_version_job,
     "next_page_flows": readership.next_page_flows_job,
     "nightly_roi_run": publishing.nightly_roi_run_job,
     "roi_restatements": publishing.roi_restatements_job,
