@@ -19,6 +19,8 @@ BORDER_EVERY = 4
 PASSAGE_CHARS = 200
 #: Whole lines of more words than this are a passage wherever they begin and end.
 PASSAGE_WORDS = 50
+#: Numbers that are added up together; an array that grows by one is copied each time, so it is kept short.
+SUM_BLOCK = 64
 
 
 def _span(start: Column, end: Column) -> Column:
@@ -37,10 +39,24 @@ def line_chunks(lines: Column, border_every: int = BORDER_EVERY, passage_chars:
     return let(starts, lambda s: F.transform(s, lambda b, k: _span(b, F.coalesce(F.get(s, k + 1), F.size(lines)))))
 
 
+def running_sums(values: Column, levels: int = 2) -> Column:
+    """The sums of the numbers before each place, and of all: within blocks first, then over the blocks' sums."""
+    if not levels:
+        return F.aggregate(values, F.array(F.lit(0)), lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x))
+    block = lambda k: running_sums(F.slice(values, k * SUM_BLOCK + 1, SUM_BLOCK), 0)
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / SUM_BLOCK).cast("int")), block)
+
+    def joined(parts: Column, before: Column) -> Column:
+        shifted = lambda part, k: F.transform(F.slice(part, 1, F.size(part) - 1), lambda x: x + F.get(before, k))
+        return F.array_append(F.flatten(F.transform(parts, shifted)), F.element_at(before, -1))
+
+    totals = lambda parts: let(F.transform(parts, lambda part: F.element_at(part, -1)), lambda sums: running_sums(sums, levels - 1))
+    return let(blocks, lambda parts: let(totals(parts), lambda before: joined(parts, before)))
+
+
 def shortest_runs(lines: Column, passage_words: int = PASSAGE_WORDS) -> Column:
     """The fewest lines with more than ``passage_words`` words from each line on and up to each line, where there are so many."""
-    add = lambda sums, line: F.array_append(sums, F.element_at(sums, -1) + F.size(split_words(line)))
-    before = F.aggregate(lines, F.array(F.lit(0)).cast("array<int>"), add)
+    before = let(F.transform(lines, lambda line: F.size(split_words(line))), lambda words: running_sums(words))
     powers = F.filter(F.array(*(F.lit(1 << k) for k in range(30, -1, -1))), lambda p: p <= F.size(lines) + 1)
 
     def runs(sums: Column, steps: Column) -> Column:

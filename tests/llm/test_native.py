@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from colophon.llm import chat, line_chunks, phrase_index, quality
 
 SENTENCE = "it is the time of the year that we all have to go to town with a friend who is not from here and"
@@ -73,6 +75,13 @@ def test_passages_go_from_their_first_line_to_their_last(spark):
         seen |= set(lines)
 
 
+def test_running_sums_over_blocks(spark):
+    rows = [(i, list(range(n))) for i, n in enumerate((0, 1, 63, 64, 65, 128, 5000))] + [(9, None)]
+    sums = spark.createDataFrame(rows, "i int, x array<int>").select("x", line_chunks.running_sums(F.col("x")).alias("sums"))
+    for row in sums.collect():
+        assert row.sums == (None if row.x is None else [sum(row.x[:k]) for k in range(len(row.x) + 1)])
+
+
 def test_a_passage_repeated_in_one_text_stays_once(spark):
     line = "ten words " * 5
     (got,) = line_chunks.remove_repeated_chunks(_docs(spark, ["\n".join([line] * 40)]), border_every=10**9).collect()
