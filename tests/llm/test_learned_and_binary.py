@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -71,6 +72,25 @@ def test_repeated_bytes_equal_brute_force(spark):
     for k, x in enumerate(data):
         gone = {j for i in range(len(x) - 199) if counts[x[i : i + 200]] > 1 for j in range(i, i + 200)}
         assert bytes(got[k].kept) == bytes(b for j, b in enumerate(x) if j not in gone)
+        assert (got[k].n_bytes, got[k].n_removed, got[k].n_spans) == (len(x), len(gone), sum(j - 1 not in gone for j in gone))
+
+
+@pytest.mark.parametrize("together", [1, 3])
+def test_repeated_bytes_of_frequent_grams(spark, monkeypatch, together):
+    monkeypatch.setattr(repeated_bytes, "SORTED_TOGETHER", together)
+    test_repeated_bytes_equal_brute_force(spark)
+
+
+def test_multikey_quicksort_leaves_suffixes_that_agree():
+    rng = random.Random(6)
+    text = bytes(rng.choice(b"ab") for _ in range(40)) * 20 + bytes(rng.choice(b"ab") for _ in range(2000))
+    starts = np.arange(len(text) - 40)
+    groups = starts % 3
+    kinds = {}
+    for start in starts.tolist():
+        kinds.setdefault((start % 3, text[start : start + repeated_bytes.SHALLOW]), []).append(start)
+    found = repeated_bytes.multikey_quicksort(text, starts, groups)
+    assert sorted(sorted(x.tolist()) for x in found) == sorted(x for x in kinds.values() if len(x) > 1)
 
 
 def test_blind_trie_sorts():
