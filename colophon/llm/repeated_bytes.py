@@ -194,7 +194,11 @@ def find_repeated_spans(docs: DataFrame) -> DataFrame:
     # Equal stretches are repeated as a whole; one of them stands for all in the comparison with others.
     place = F.struct("key", "first", "last", "lead")
     kinds = stored(shared.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(place).alias("p")), "stretch-kinds")
-    known = shared.join(kinds.where("n > 1").select("gram", "whole"), ["gram", "whole"]).select("key", "first", "last")
+    # Those with very many copies are few, and are looked up without a shuffle that brings the copies together.
+    same, frequent = ["gram", "whole"], F.col("n") > SORTED_TOGETHER
+    common, others = (kinds.where((F.col("n") > 1) & which).select(same) for which in (frequent, ~frequent))
+    common = sized(common)
+    known = shared.join(common, same, "left_semi").union(shared.join(common, same, "left_anti").join(others, same, "left_semi")).select("key", "first", "last")
     mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1").select("gram")
     open_ones = kinds.join(mixed, "gram").select("p.key", F.struct("gram", "p.first", "p.last", "p.lead", (F.col("n") == 1).alias("asked")).alias("s"))
     wanted = stored(open_ones.groupBy("key").agg(F.collect_set("s").alias("wanted")), "open-stretches")
