@@ -1,4 +1,4 @@
-"""The nightly ROI publish as a whole, and what changed between two publishes."""
+"""The nightly ROI publish as a whole, what changed between two publishes, and repairs of rejected events."""
 
 from __future__ import annotations
 
@@ -12,9 +12,10 @@ from colophon.operators import measures as M
 from colophon.operators.enrich import POST_KEY
 from colophon.operators.filters import article_events, with_dt_event
 from colophon.plans.exports import publish_roi_snapshot
-from colophon.plans.ingest import ingest_client_events, write_merged_post_metadata
-from colophon.plans.roi import ROI_GROUP, dictionary_for_roi
-from colophon.session import scratch_location
+from colophon.plans.ingest import EVENT_COLUMNS, ingest_client_events, one_row_per_event, split_events, write_merged_post_metadata
+from colophon.plans.quality import canonical_site
+from colophon.plans.roi import ROI_GROUP, content_roi, dictionary_for_roi
+from colophon.session import scratch_location, stored
 from colophon.settings import DEFAULT_AS_OF, EXCLUDED_POST_TYPES, ROI_SITES, ROI_WINDOW_DAYS
 from colophon.sources import tables
 
@@ -86,6 +87,59 @@ def roi_restatements(
     )
 
 
+def repair_quarantine(spark: SparkSession, landing: str) -> DataFrame:
+    """Land the quarantined events whose site name is only misspelt in case or white space; returns them.
+
+    ``landing`` holds ``client_events`` and ``quarantine`` as ``ingest_client_events`` writes them.  Repaired
+    events are added to the dates they belong to, once per ``event_id``; the others stay in quarantine with
+    their reason.  Events that have landed already are not added again, so a run that died between the two
+    writes is simply started again.
+    """
+    table, quarantine = f"{landing}/client_events", f"{landing}/quarantine"
+    rejected = spark.read.parquet(quarantine)
+    renamed = rejected.withColumn("stored_name", F.col("property_name")).withColumn("property_name", canonical_site(F.col("property_name")))
+    good, bad = split_events(renamed.drop("reason"))
+    repaired = stored(one_row_per_event(good).select(*EVENT_COLUMNS, "event_date"), "repaired-events")
+    back = bad.drop("reason").withColumn("property_name", F.col("stored_name")).select(*EVENT_COLUMNS)
+    left = stored(split_events(back)[1], "still-quarantined")
+
+    # Only the dates of repaired events can hold them.
+    dates = spark.read.parquet(table).join(repaired.select("event_date").distinct(), "event_date", "left_semi")
+    repaired.join(dates.select("event_id"), "event_id", "left_anti").write.mode("append").partitionBy("event_date").parquet(table)
+    left.write.mode("overwrite").parquet(quarantine)
+    return repaired
+
+
+def replay_quarantined_events(spark: SparkSession, events: DataFrame, metadata: DataFrame, rates: DataFrame, store: str) -> DataFrame:
+    """Land the events, publish their ROI, then repair rejected events and correct the ROI rows they were missing from.
+
+    Under ``store``: ``landing`` with the events and the quarantine, and ``roi``, content ROI of all days by
+    ``dt_event``.  Only days with repaired events are computed again and replace what was published.  Returns
+    the corrected rows with their revenue, paid impressions and page views before and after; a row that is
+    new has none before.  Every run starts from ``events``, so a second one leaves the same rows everywhere.
+    """
+    def publish(landed: DataFrame, mode: str) -> None:
+        rows = content_roi(landed, metadata, rates, window_days=None, sort=False).hint("rebalance", "dt_event")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("dt_event").parquet(published)
+
+    published = f"{store}/roi"
+    publish(ingest_client_events(spark, events, f"{store}/landing"), "static")
+    repaired = repair_quarantine(spark, f"{store}/landing")
+    touched = with_dt_event(article_events(repaired, as_of=None)).select(*ROI_GROUP).distinct()
+
+    def figures(state: str) -> DataFrame:
+        names = {"total_revenue": "revenue", "ad_impressions_with_revenue": "paid_impressions", "total_pageviews": "pageviews"}
+        rows = spark.read.schema(published_schema).parquet(published).join(touched, ROI_GROUP, "left_semi")
+        return stored(rows.select(*ROI_GROUP, *(F.col(c).alias(f"{state}_{name}") for c, name in names.items())), f"{state}-roi-rows")
+
+    published_schema = content_roi(repaired, metadata, rates, window_days=None, sort=False, check_keys=False).schema
+    old = figures("old")
+    landed = spark.read.parquet(f"{store}/landing/client_events")
+    publish(landed.join(repaired.select("event_date").distinct(), "event_date", "left_semi"), "dynamic")
+    both = figures("new").join(old, ROI_GROUP, "left")
+    return both.select(*ROI_GROUP, *(f"{state}_{name}" for name in ("revenue", "paid_impressions", "pageviews") for state in ("old", "new")))
+
+
 # Jobs over a table folder ------------------------------------------------------
 
 def nightly_roi_run_job(spark: SparkSession, tables_dir: str, store: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -97,3 +151,10 @@ def nightly_roi_run_job(spark: SparkSession, tables_dir: str, store: str | None
 
 def roi_restatements_job(spark: SparkSession, tables_dir: str, earlier=DEFAULT_EARLIER, later=DEFAULT_AS_OF) -> DataFrame:
     return roi_restatements(tables.read_client_events(spark, tables_dir), tables.read_post_metadata(spark, tables_dir), earlier, later)
+
+
+def replay_quarantined_events_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    return replay_quarantined_events(
+        spark, tables.read_client_events(spark, tables_dir), tables.read_post_metadata(spark, tables_dir),
+        tables.read_rate_card(spark, tables_dir), store or scratch_location(spark, "replay"),
+    )

@@ -88,6 +88,7 @@ JOBS = {
     "roi_by_metadata_version": roi.roi_by_metadata_version_job,
     "next_page_flows": readership.next_page_flows_job,
     "nightly_roi_run": publishing.nightly_roi_run_job,
+    "replay_quarantined_events": publishing.replay_quarantined_events_job,
     "roi_restatements": publishing.roi_restatements_job,
     "stream_ingest_events": streaming.stream_ingest_events_job,
 }

@@ -106,6 +106,30 @@ def test_nightly_run_again_leaves_the_same_tables(spark, out_dir):
     assert run(events.orderBy(F.desc("event_id"))) == (rows, tables_written)
 
 
+def test_repaired_events_land_and_correct_their_rows(spark, out_dir):
+    ad = lambda i, **kw: event(event_id=i, user_id=f"u{i}", page_view_id=f"p{i}", type="ad_impression", revenue=0.5, **kw)
+    rows = [
+        ad(1), ad(2, property_name=" Site_A "), ad(3, property_name="SITE_A", wp_post_id=2), ad(4, wp_post_id=3), ad(5, timestamp=ts(2026, 1, 1)),
+        event(event_id=6, property_name="Site_A", type="scroll"), ad(7, property_name="elsewhere"), ad(8, property_name="Site_A", is_bot=True, wp_post_id=3),
+    ]
+    metadata = posts_df(spark, [post(wp_post_id=i) for i in (1, 2, 3)])
+
+    def run(given):
+        found = publishing.replay_quarantined_events(spark, events_df(spark, given), metadata, rates_df(spark), out_dir)
+        written = [spark.read.parquet(f"{out_dir}/{t}") for t in ("landing/client_events", "landing/quarantine", "roi")]
+        return sorted(map(tuple, found.collect())), [sorted(map(str, t.collect())) for t in written], [t.toPandas() for t in written]
+
+    found, written, (landed, quarantined, roi) = run(rows)
+    day = "2027-01-03"
+    assert found == [("site_a", 1, day, 0.5, 1.0, 1, 2, 1, 2), ("site_a", 2, day, None, 0.5, None, 1, None, 1)]
+    assert sorted(landed.event_id) == [1, 2, 3, 4, 5, 8] and set(landed.property_name) == {"site_a"}
+    assert sorted(zip(quarantined.event_id, quarantined.property_name, quarantined.reason)) == [(6, "Site_A", "unknown site"), (7, "elsewhere", "unknown site")]
+    assert sorted(roi.total_revenue) == [0.5, 0.5, 0.5, 1.0]
+    assert run(rows[::-1] + rows[:3])[:2] == (found, written)
+    publishing.repair_quarantine(spark, f"{out_dir}/landing")
+    assert spark.read.parquet(f"{out_dir}/landing/client_events").count() == 6
+
+
 def test_restatements_name_late_events_only(spark):
     late, seen = ts(2026, 12, 30), ts(2026, 12, 25)
     rows = [
