@@ -5,8 +5,10 @@ import random
 
 from pyspark.sql import functions as F
 
-from colophon.models import bots, traffic
-from tests.builders import event, events_df, ts
+from colophon.models import bots, revenue, traffic
+from colophon.sources import tables
+from tests.builders import event, events_df, post, posts_df, ts
+from tests.conftest import tables_dir
 
 
 def _made_up_traffic(spark, visitors=400, seed=3):
@@ -62,3 +64,25 @@ def test_traffic_model_flags_a_spike(spark):
     normal = sum(1 for r in out.values() if r["trend"] == "normal")
     assert normal >= 60
     assert all(r["lower_page_views"] <= r["expected_page_views"] <= r["upper_page_views"] for r in out.values())
+
+
+def test_forecast_beats_recent_revenue_and_sees_no_future(spark):
+    folder, as_of = tables_dir("sf0.01"), revenue.DEFAULT_FORECAST_AS_OF
+    events, metadata = tables.read_client_events(spark, folder), tables.read_post_metadata(spark, folder)
+    found = revenue.article_revenue_forecast(events, metadata).toPandas()
+    error = lambda guess: (guess - found.actual_revenue).abs().sum()
+    assert len(found) >= 200 and error(found.forecast_revenue) <= 0.8 * error(found.recent_revenue)
+    known = events.where((F.col("timestamp") < F.lit(as_of)) & (F.col("received_at") < F.lit(as_of)))
+    past = revenue.article_revenue_forecast(known, metadata).toPandas()
+    columns = ["property_name", "wp_post_id", "recent_revenue", "forecast_revenue"]
+    in_order = lambda df: df[columns].sort_values(columns).reset_index(drop=True)
+    assert in_order(found).equals(in_order(past)) and not past.actual_revenue.any()
+
+
+def test_forecast_without_a_past_is_the_recent_revenue(spark):
+    metadata = posts_df(spark, [post(), post(wp_post_id=2)])
+    ad = lambda day, **kw: event(timestamp=day, type="ad_impression", revenue=0.5, **kw)
+    rows = [ad(ts(2026, 12, 1)), ad(ts(2026, 12, 1)), ad(ts(2026, 12, 9)), ad(ts(2026, 12, 7), received_at=ts(2026, 12, 9)), ad(ts(2026, 12, 9), wp_post_id=2)]
+    found = revenue.article_revenue_forecast(events_df(spark, rows), metadata).collect()
+    assert [tuple(r) for r in found] == [("site_a", 1, 1.0, 1.0, 0.5)]
+    assert revenue.article_revenue_forecast(events_df(spark, []), metadata).count() == 0
