@@ -181,12 +181,13 @@ def post_first_seen(events: DataFrame, metadata: DataFrame) -> DataFrame:
 
     Every article's events are spread over ``JOIN_PARTS`` parts, each with its own copy of the
     (narrow) dictionary row, so a hot article is joined by several tasks; their results are combined.
+    The copies are merged with the events, not sent whole to every task, so a task's memory doesn't grow with the dictionary.
     """
     part = F.pmod(F.xxhash64("timestamp", "user_id"), F.lit(JOIN_PARTS)).cast("int")
     ev = events.where(is_human()).select("property_name", "wp_post_id", "timestamp", part.alias("part"))
     parts = F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))).alias("part")
     meta = metadata.select("property_name", "wp_post_id", "published_at", parts)
-    joined = ev.join(meta, [*POST_KEY, "part"], "inner")
+    joined = ev.join(meta.hint("merge"), [*POST_KEY, "part"], "inner")
     agg = joined.groupBy("property_name", "wp_post_id", "published_at").agg(
         F.min("timestamp").alias("first_event_at"),
         F.count_if(F.col("timestamp") < F.col("published_at")).alias("events_before_publish"),

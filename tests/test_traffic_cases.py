@@ -1,7 +1,7 @@
 import datetime as dt
 
 from colophon.plans import traffic, trends
-from tests.builders import event, events_df, hits_df, ts
+from tests.builders import event, events_df, hits_df, post, posts_df, ts
 
 
 def test_session_range_needs_both_event_and_session_inside(spark):
@@ -64,3 +64,10 @@ def test_top_posts_keep_k_per_site_with_ties_by_id(spark):
     meta = spark.createDataFrame([], "property_name string, wp_post_id long, post_type string, published_at timestamp, author_display_name string, title string, lexeme_count long, sentiment float, permalink string, modified_at timestamp")
     out = traffic.top_posts_by_pageviews(events_df(spark, rows), meta, dt.date(2026, 12, 28)).orderBy("rank").collect()
     assert [r["wp_post_id"] for r in out] == [5, 9, 1, 2, 3, 4, 6, 7, 8, 10]
+
+
+def test_first_seen_merges_the_dictionary_copies_with_the_events(spark):
+    rows = [event(event_id=i, user_id=f"u{i}", timestamp=ts(2026, 12, 31, i)) for i in range(20)] + [event(event_id=20, timestamp=ts(2027, 1, 2))]
+    found = traffic.post_first_seen(events_df(spark, rows), posts_df(spark, [post(), post(wp_post_id=2)]))
+    assert [tuple(r)[4:] for r in found.collect()] == [(-24.0, 20)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
