@@ -9,6 +9,8 @@ from colophon.functions.urls import clean_url, url_category
 from colophon.settings import EXCLUDED_POST_TYPES
 
 POST_KEY = ["property_name", "wp_post_id"]
+#: Tasks that share the events of one article when they meet the dictionary.
+JOIN_PARTS = 16
 
 class DuplicateKeyError(ValueError):
     """A dimension table repeats a key, which would multiply joined measures."""

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colophon import schemas
@@ -23,6 +23,7 @@ from colophon.functions.numbers import safe_ratio
 from colophon.functions.urls import clean_url, url_category
 from colophon.operators import measures as M
 from colophon.operators.enrich import (
+    JOIN_PARTS,
     POST_KEY,
     allowed_post_type,
     article_attributes,
@@ -365,16 +366,21 @@ def roi_by_metadata_version(events, versions, sites=ROI_SITES, excluded=EXCLUDED
     """Whole-history revenue and audience of each version of an article while it was in force.
 
     ``versions`` comes from ``post_metadata_history``.  Events before an article's first version count for
-    that one; events while the article was deleted count for none.  Each event meets its article's list of
-    periods, not one row for each version, so many versions don't multiply the events.
+    that one; events while the article was deleted count for none.  Events and versions stand on one
+    timeline, where an event takes the last version before it, so its cost doesn't grow with the number of
+    versions.  ``JOIN_PARTS`` timelines, each with all versions, share the events of an article.
     """
-    ev = article_events(events, sites=sites, as_of=None, window_days=None).select(*_EVENT_COLUMNS)
-    periods = versions.groupBy(*POST_KEY).agg(F.array_sort(F.collect_list(F.struct("valid_from", "valid_to"))).alias("periods"))
-    at, first = F.col("timestamp"), F.get("periods", F.lit(0))["valid_from"]
-    in_force = F.filter("periods", lambda p: (p["valid_from"] <= at) & (p["valid_to"].isNull() | (at < p["valid_to"])))
-    start = F.when(at < first, first).otherwise(F.get(in_force, F.lit(0))["valid_from"])
-    earned = ev.join(periods, POST_KEY).withColumn("valid_from", start).where(F.col("valid_from").isNotNull())
-    earned = earned.groupBy(*POST_KEY, "valid_from").agg(
+    part = F.pmod(F.xxhash64(F.coalesce("session_id", "page_view_id")), F.lit(JOIN_PARTS)).cast("int")
+    ev = article_events(events, sites=sites, as_of=None, window_days=None).select(*_EVENT_COLUMNS, part.alias("part")).drop("user_id")
+    is_first = F.row_number().over(Window.partitionBy(*POST_KEY).orderBy("valid_from")) == 1
+    starts = versions.select(
+        *POST_KEY, F.struct("valid_from", "valid_to").alias("start"), F.when(~is_first, F.col("valid_from")).alias("timestamp"),  # NULL: before all events
+    ).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))))
+    in_force = F.last("start", ignorenulls=True).over(Window.partitionBy(*POST_KEY, "part").orderBy("timestamp"))
+    timeline = ev.unionByName(starts, allowMissingColumns=True).withColumn("in_force", in_force).where(F.col("start").isNull())
+    valid_to = F.col("in_force.valid_to")
+    earned = timeline.where(F.col("in_force").isNotNull() & (valid_to.isNull() | (F.col("timestamp") < valid_to)))
+    earned = earned.groupBy(*POST_KEY, F.col("in_force.valid_from").alias("valid_from")).agg(
         M.paid_impressions().alias("paid_impressions"), M.ad_revenue().alias("total_revenue"),
         M.distinct_count("page_view_id").alias("pageviews"), M.distinct_count("session_id").alias("sessions"),
     )

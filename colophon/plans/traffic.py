@@ -24,7 +24,7 @@ from colophon.functions.calendar import (
 )
 from colophon.functions.numbers import safe_ratio
 from colophon.operators import measures as M
-from colophon.operators.enrich import POST_KEY, article_attributes, with_site_rate
+from colophon.operators.enrich import JOIN_PARTS, POST_KEY, article_attributes, with_site_rate
 from colophon.operators.filters import is_human, session_range, site_in, with_event_date_bounds
 from colophon.operators.topk import top_k
 from colophon.settings import (
@@ -38,10 +38,6 @@ from colophon.settings import (
 from colophon.sources import tables
 
 
-#: Tasks that share the events of one article when they meet the dictionary.
-JOIN_PARTS = 16
-
-
 def human_events(events: DataFrame, sites=KNOWN_SITES) -> DataFrame:
     return events.where(is_human() & site_in(sites))
 

@@ -80,6 +80,20 @@ def test_ratios_are_null_on_zero_divisors(spark):
     assert out["monetizable_imp_per_pv"] is None and out["pageviews_per_visit"] is None
 
 
+def test_events_count_for_the_version_in_force_without_lists_of_versions(spark):
+    hour = lambda h: ts(2027, 1, 3, h)
+    periods = [(1, hour(4), hour(8)), (1, hour(8), hour(12)), (1, hour(16), None), (2, hour(4), hour(8))]  # article 1 was deleted from 12 to 16
+    metadata = posts_df(spark, [post(wp_post_id=p, title=f"from {start.hour}", modified_at=start) for p, start, _ in periods])
+    ends = spark.createDataFrame(periods, "wp_post_id long, valid_from timestamp, valid_to timestamp")
+    versions = metadata.withColumnRenamed("modified_at", "valid_from").join(ends, ["wp_post_id", "valid_from"])
+    events = [event(event_id=h, wp_post_id=p, timestamp=hour(h), page_view_id=f"p{h}", session_id=f"s{h}") for p in (1, 2) for h in range(24)]
+    found = roi.roi_by_metadata_version(events_df(spark, events), versions)
+    assert {(r.wp_post_id, r.article_title): (r.pageviews, r.sessions) for r in found.collect()} == {
+        (1, "from 4"): (8, 8), (1, "from 8"): (4, 4), (1, "from 16"): (8, 8), (2, "from 4"): (8, 8),
+    }
+    assert "collect_list" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     from tests.conftest import tables_dir
     from colophon.sources import tables
