@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from colophon import schemas
 from colophon.functions.calendar import utc_date
 from colophon.operators.merge import apply_change_feed, validity_periods
-from colophon.session import scratch_location
+from colophon.session import scratch_location, stored
 from colophon.settings import EVENT_TYPES, KNOWN_SITES
 from colophon.sources import tables
 
 EVENT_COLUMNS = [f.name for f in schemas.CLIENT_EVENTS.fields]
 POST_VALUE_COLUMNS = ["post_type", "published_at", "author_display_name", "title", "lexeme_count", "sentiment", "permalink"]
+# Day number of events without a date, before all others.
+_NO_DATE = -(2**31)
 
 
 def rejection_reason(sites=KNOWN_SITES, event_types=EVENT_TYPES) -> F.Column:
@@ -39,10 +41,15 @@ def split_events(events: DataFrame, sites=KNOWN_SITES, event_types=EVENT_TYPES):
 def one_row_per_event(good: DataFrame) -> DataFrame:
     """Collapse repeated deliveries to one row per ``event_id``, clustered for a partitioned write.
 
-    The rebalance gathers each date and lets adaptive execution split large
-    dates and join small ones, so tasks and files per date follow the volume.
+    Ranges of date and id bring the copies of an event together and each date into few tasks, both in one
+    shuffle, and follow the volume of the dates.  Copies that disagree on the date would stay apart, so
+    their ids are found first, from ids and dates alone, and keep their first date.
     """
-    return good.dropDuplicates(["event_id"]).hint("rebalance", "event_date")
+    day = F.coalesce(F.unix_date("event_date"), F.lit(_NO_DATE))
+    days = good.groupBy(F.col("event_id").alias("moved_id")).agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    moved = stored(days.where(F.col("first_day") < F.col("last_day")).drop("last_day"), "events-of-several-dates")
+    on_one_date = good.join(moved, F.col("event_id").eqNullSafe(F.col("moved_id")), "left").where(F.col("first_day").isNull() | (day == F.col("first_day")))
+    return on_one_date.select(*good.columns).repartitionByRange("event_date", "event_id").dropDuplicates(["event_date", "event_id"])
 
 
 def ingest_client_events(

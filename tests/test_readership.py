@@ -130,6 +130,15 @@ def test_repaired_events_land_and_correct_their_rows(spark, out_dir):
     assert spark.read.parquet(f"{out_dir}/landing/client_events").count() == 6
 
 
+def test_landing_moves_the_events_once_and_keeps_one_row_of_disagreeing_copies(spark, out_dir):
+    days = [ts(2027, 1, 1 + i % 3, 12) for i in range(30)]
+    events = events_df(spark, [event(event_id=i // 2, timestamp=days[i]) for i in range(30)] + [event(event_id=99)] * 3)
+    landed = ingest.ingest_client_events(spark, events, out_dir)
+    assert sorted((r.event_id, r.timestamp.day) for r in landed.collect()) == [(i, min(days[2 * i:2 * i + 2]).day) for i in range(15)] + [(99, 3)]
+    plan = ingest.one_row_per_event(ingest.split_events(events)[0])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Exchange ") == 1
+
+
 def test_restatements_name_late_events_only(spark):
     late, seen = ts(2026, 12, 30), ts(2026, 12, 25)
     rows = [
